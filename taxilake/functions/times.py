@@ -45,7 +45,7 @@ def to_naive_timestamp(col: Column | str) -> Column:
 
 def epoch_seconds(col: Column | str) -> Column:
     """Whole epoch seconds of a wall-clock timestamp (the fraction is cut)."""
-    return F.timestampdiff("SECOND", epoch(), _c(col).cast("timestamp_ntz"))
+    return F.timestamp_diff("SECOND", epoch(), _c(col).cast("timestamp_ntz"))
 
 
 def duration_hours(start: Column | str, end: Column | str) -> Column:
