@@ -48,12 +48,13 @@ def csv_to_parquet_lake(df: DataFrame, root: str, service: str, file_col: str =
     source file, not of the row, so late rows stay with their file.
 
     Dynamic partition overwrite: a rerun replaces exactly the partitions it
-    writes. Rows are clustered by partition before the write so each task
-    writes few files.
+    writes. A rebalance on the partition columns gathers each partition's rows
+    into few tasks while adaptive execution splits a large month into
+    advisory-sized pieces, so files are neither tiny nor one per month.
     """
     year, month = file_period(file_col)
     out = df.withColumn("service", F.lit(service)).withColumn("year", year).withColumn("month", month)
-    (out.repartition("service", "year", "month")
+    (out.hint("rebalance", "service", "year", "month")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("service", "year", "month").parquet(root))
     return read_lake(df.sparkSession, root, df.schema)
@@ -71,17 +72,20 @@ def read_lake(spark: SparkSession, root: str, schema: T.StructType | None = None
 
 
 def write_per_file(df: DataFrame, root: str, file_col: str = "source_file",
-                   year_from_file: bool = True) -> None:
-    """Writes one Parquet output per monthly source file, filed under its year.
+                   year_from_file: bool = True) -> DataFrame:
+    """Writes one Parquet output folder per monthly source file, filed under its year.
 
-    Each file's rows go to ``root/year=YYYY/file=<name>``; one shuffle groups
-    a file's rows into one task so each file becomes one Parquet output.
+    Each file's rows go to ``root/year=YYYY/file=<name>``. A rebalance on those
+    columns keeps a small month in one file and splits a large one into
+    advisory-sized files instead of funnelling it through a single task.
     """
     year, _ = file_period(file_col)
     out = df.withColumn("year", year) if year_from_file else df
     (out.withColumn("file", F.col(file_col))
-        .repartition("year", "file")
+        .hint("rebalance", "year", "file")
         .write.mode("overwrite").partitionBy("year", "file").parquet(root))
+    back = df.sparkSession.read.parquet(root)
+    return back.select(*df.columns)
 
 
 def write_repartitioned(df: DataFrame, n: int, path: str) -> DataFrame:
@@ -93,11 +97,12 @@ def write_repartitioned(df: DataFrame, n: int, path: str) -> DataFrame:
 def write_date_partitioned(df: DataFrame, ts: str, path: str, date_col: str) -> DataFrame:
     """Create-or-replace a copy partitioned by the calendar date of ``ts``.
 
-    Rows are shuffled by date so each date partition is written by one task,
-    not by every task that happens to hold one of its rows.
+    Rows are rebalanced by date so a date partition is written by few tasks,
+    not by every task that holds one of its rows; adaptive execution splits a
+    heavy day into advisory-sized files.
     """
     out = df.withColumn(date_col, F.to_date(F.col(ts)))
-    out.repartition(date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
+    out.hint("rebalance", date_col).write.mode("overwrite").partitionBy(date_col).parquet(path)
     return read_date_partitioned(df.sparkSession, path, date_col)
 
 
