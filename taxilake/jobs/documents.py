@@ -34,3 +34,11 @@ def product_key_projection(spark: SparkSession, root: str) -> DataFrame:
 def product_brand_prices(spark: SparkSession, root: str) -> DataFrame:
     """Average numeric price per exact brand text, rounded to cents, highest first."""
     return avg_price_by_group(_projection(spark, root))
+
+
+def bike_archive_rides(spark: SparkSession, root: str) -> DataFrame:
+    """Rides of every CSV member of the zipped monthly exports, filed in the lake."""
+    from ..sources.archives import extract_zip_csv, write_rides_lake
+
+    rides = extract_zip_csv(read_table(spark, root, "ride_archives"))
+    return write_rides_lake(rides, f"{run_folder(spark, 'bike_archive_rides')}/rides")
