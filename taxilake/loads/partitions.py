@@ -66,8 +66,10 @@ class PartitionedTable:
 
 
 def table_name(label: str) -> str:
-    """A catalog name in the work schema for a table of this run."""
-    return f"`{WORK_SCHEMA}`.`{label}`"
+    """A catalog name in the work schema; ``label`` holds letters, digits and underscores."""
+    if not label.replace("_", "").isalnum():
+        raise ValueError(f"not a plain table label: {label!r}")
+    return f"{WORK_SCHEMA}.{label}"
 
 
 def partition_values(df: DataFrame, col: str) -> list:

@@ -222,3 +222,23 @@ PAYMENT_LOOKUP = {
     5: "unknown",
     6: "voided_trip",
 }
+
+# The trip fact: the staged columns without the payment description, keyed by trip_id.
+FACT_TRIPS = _fields(
+    "trip_id string, service_type string, vendorid bigint, pickup_datetime timestamp_ntz, "
+    "dropoff_datetime timestamp_ntz, pickup_locationid bigint, dropoff_locationid bigint, "
+    "ratecodeid bigint, passenger_count bigint, trip_distance decimal(38,9), trip_type bigint, "
+    "fare_amount decimal(38,9), extra decimal(38,9), mta_tax decimal(38,9), "
+    "tip_amount decimal(38,9), tolls_amount decimal(38,9), ehail_fee decimal(38,9), "
+    "improvement_surcharge decimal(38,9), total_amount decimal(38,9), payment_type bigint, "
+    "store_and_fwd_flag string, congestion_surcharge decimal(38,9), airport_fee decimal(38,9)"
+)
+
+# Monthly zone revenue.
+ZONE_REVENUE = _fields(
+    "service_type string, revenue_year int, revenue_month int, pickup_locationid bigint, "
+    "pickup_zone string, pickup_borough string, total_trips bigint, total_passengers bigint, "
+    "total_fare_amount decimal(38,9), total_extra decimal(38,9), total_mta_tax decimal(38,9), "
+    "total_tip_amount decimal(38,9), total_tolls_amount decimal(38,9), "
+    "total_improvement_surcharge decimal(38,9), total_revenue decimal(38,9), avg_fare_amount double"
+)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..workspace import shared_root
 from .files import validated_cast
 
 
@@ -24,7 +25,15 @@ def ensure_schema(spark: SparkSession, schema: str, location: str | None = None)
 
 
 def _replace_external(spark: SparkSession, name: str) -> None:
-    """Forgets an earlier external definition of ``name``; a managed table is never dropped."""
+    """Forgets an earlier external definition of ``name``; a managed table is never dropped.
+
+    The schema of a qualified name is created first if needed, with its
+    folder under the session's shared root.
+    """
+    if "." in name:
+        schema = name.split(".")[0].strip("`")
+        if not spark.catalog.databaseExists(schema):
+            ensure_schema(spark, schema, f"{shared_root(spark)}/taxilake/catalog/{schema}")
     if not spark.catalog.tableExists(name):
         return
     kind = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").filter(F.col("col_name") == "Type").first()
