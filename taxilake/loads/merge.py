@@ -26,6 +26,7 @@ from ..workspace import run_folder
 from .partitions import PartitionedTable, in_partitions, partition_values, rewrite_partitions
 
 PICKUP_DATE = "pickup_date"
+PICKUP_MONTH = "pickup_month"
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,6 @@ class TripLoad:
         return (staged.withColumn("unique_row_id", fp).withColumn("filename", name)
                 .select(*self.schema.names))
 
-    def with_pickup_date(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PICKUP_DATE, F.to_date(F.col(self.pickup)))
 
 
 def load_truncate(batch: DataFrame, load: TripLoad, staging_path: str) -> DataFrame:
@@ -97,14 +96,15 @@ def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoa
     The batch is not deduplicated: two new rows with one key are both
     inserted, as a ``MERGE`` that compares with the target only would. The
     target is read only on the batch's pickup dates, which are bounded by the
-    calendar, so the anti join never scans the full history.
+    calendar, so the anti join never scans the full history. The partition
+    column joins the key, so a NULL-free equi-join on both prunes and matches.
     """
     spark = stamped.sparkSession
-    dated = load.with_pickup_date(stamped)
-    dates = partition_values(dated, PICKUP_DATE)
-    held = (target.read(spark).filter(in_partitions(PICKUP_DATE, dates))
-            .select("unique_row_id", PICKUP_DATE))
-    new = dated.join(held, ["unique_row_id", PICKUP_DATE], "left_anti")
+    col = target.partition_col
+    dated = stamped.withColumn(col, target.partition_of(load.pickup))
+    periods = partition_values(dated, col)
+    held = target.read(spark).filter(in_partitions(col, periods)).select("unique_row_id", col)
+    new = dated.join(held, ["unique_row_id", col], "left_anti")
     target.append(new)
 
 
@@ -244,10 +244,12 @@ def cut_to_one_per_key(batch: DataFrame, key: str) -> DataFrame:
     return dedup_by_key(batch, [key])
 
 
-def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: str | None = None) -> PartitionedTable:
-    """A pickup-date partitioned table for this run, registered under a fresh name."""
+def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: str | None = None,
+               granularity: str = "day") -> PartitionedTable:
+    """A table partitioned by pickup date (or pickup month) for this run, under a fresh name."""
     from .partitions import table_name
 
     folder = folder or run_folder(spark, label)
     suffix = folder.rstrip("/").rsplit("-", 1)[-1]
-    return PartitionedTable(table_name(f"{label}_{suffix}"), f"{folder}/table", schema, PICKUP_DATE)
+    col = PICKUP_MONTH if granularity == "month" else PICKUP_DATE
+    return PartitionedTable(table_name(f"{label}_{suffix}"), f"{folder}/table", schema, col, granularity)

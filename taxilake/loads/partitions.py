@@ -35,6 +35,12 @@ class PartitionedTable:
     path: str
     schema: T.StructType
     partition_col: str
+    granularity: str = "day"
+
+    def partition_of(self, ts: Column | str) -> Column:
+        """The partition value of a timestamp: its date, or the first day of its month."""
+        day = F.to_date(F.col(ts) if isinstance(ts, str) else ts)
+        return F.trunc(day, "month") if self.granularity == "month" else day
 
     @property
     def full_schema(self) -> T.StructType:
@@ -47,6 +53,8 @@ class PartitionedTable:
         needs; reads and writes go by path, so partitions are discovered from
         the folders each time.
         """
+        if spark.catalog.tableExists(self.name):
+            return
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{WORK_SCHEMA}` "
                   f"LOCATION '{shared_root(spark)}/taxilake/catalog'")
         (spark.createDataFrame([], self.full_schema).write.mode("append")
