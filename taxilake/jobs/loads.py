@@ -24,7 +24,7 @@ from ..loads.merge import (
     merge_upsert,
     work_table,
 )
-from ..loads.partitions import PartitionedTable, dates_between, rewrite_partitions, table_name
+from ..loads.partitions import PartitionedTable, dates_between, folder_label, rewrite_partitions, table_name
 from ..operators.quality import Check, assert_passed, check_suite
 from ..operators.relational import dedup_by_key, filter_time_window, join_lookup_left
 from ..schemas import (
@@ -192,7 +192,7 @@ def _staged_window_table(spark: SparkSession, root: str, start: dt.datetime, end
     rows = window_rows(read_table(spark, root, "yellow_trips"), read_table(spark, root, "green_trips"))
     staged = stage_trip_window(rows, read_table(spark, root, "payment_types"), start, end)
     assert_passed(check_suite(staged, [Check("not_null", "tpep_pickup_datetime")]))
-    target = PartitionedTable(table_name(f"staged_trips_{folder.rsplit('-', 1)[-1]}"), f"{folder}/staged",
+    target = PartitionedTable(table_name(f"staged_trips_{folder_label(folder)}"), f"{folder}/staged",
                               staged.schema, PICKUP_DATE)
     load_delete_insert(staged.withColumn(PICKUP_DATE, F.to_date("tpep_pickup_datetime")), target,
                        "tpep_pickup_datetime")
@@ -221,7 +221,7 @@ def daily_payment_report(spark: SparkSession, root: str, start: dt.datetime = RU
     assert_passed(check_suite(report, [Check("non_negative", "trip_count"),
                                        Check("unique", ("trip_date", "taxi_type", "payment_type"))]))
     schema = T.StructType([f for f in report.schema.fields if f.name != "trip_date"])
-    target = PartitionedTable(table_name(f"trips_report_{folder.rsplit('-', 1)[-1]}"), f"{folder}/report",
+    target = PartitionedTable(table_name(f"trips_report_{folder_label(folder)}"), f"{folder}/report",
                               schema, "trip_date")
     target.create_if_absent(spark)
     days = dates_between(start, end)

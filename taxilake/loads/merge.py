@@ -247,9 +247,9 @@ def cut_to_one_per_key(batch: DataFrame, key: str) -> DataFrame:
 def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: str | None = None,
                granularity: str = "day") -> PartitionedTable:
     """A table partitioned by pickup date (or pickup month) for this run, under a fresh name."""
-    from .partitions import table_name
+    from .partitions import folder_label, table_name
 
     folder = folder or run_folder(spark, label)
-    suffix = folder.rstrip("/").rsplit("-", 1)[-1]
+    suffix = folder_label(folder)
     col = PICKUP_MONTH if granularity == "month" else PICKUP_DATE
     return PartitionedTable(table_name(f"{label}_{suffix}"), f"{folder}/table", schema, col, granularity)

@@ -14,6 +14,7 @@ time is assumed, as for any scheduled load.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -73,6 +74,11 @@ class PartitionedTable:
             .write.mode("append").partitionBy(self.partition_col).parquet(self.path))
 
 
+def folder_label(folder: str) -> str:
+    """A short identifier for the tables kept under ``folder``."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_name(label: str) -> str:
     """A catalog name in the work schema; ``label`` holds letters, digits and underscores."""
     if not label.replace("_", "").isalnum():

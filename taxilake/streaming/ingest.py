@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..loads.merge import TripLoad, first_file_rows, merge_insert_new
-from ..loads.partitions import PartitionedTable, partition_values, rewrite_partitions, table_name
+from ..loads.partitions import PartitionedTable, partition_values, rewrite_partitions, folder_label, table_name
 from ..operators.relational import dedup_by_key
 from ..plans import marts, staging
 from ..schemas import FACT_TRIPS, GREEN_RAW, YELLOW_RAW, ZONE_REVENUE
@@ -110,7 +110,7 @@ def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing:
     The fact, the report and the stream's checkpoint live under ``folder``;
     returns the report.
     """
-    label = folder.rstrip("/").rsplit("-", 1)[-1]
+    label = folder_label(folder)
     fact = PartitionedTable(table_name(f"fact_trips_{label}"), f"{folder}/fact", FACT_TRIPS, FACT_MONTH)
     revenue = PartitionedTable(table_name(f"zone_revenue_{label}"), f"{folder}/revenue", ZONE_REVENUE,
                                REVENUE_MONTH)
