@@ -17,6 +17,7 @@ from ..loads.merge import (
     TripLoad,
     backfill,
     cut_to_one_per_key,
+    load_append,
     load_delete_insert,
     load_files_in_order,
     load_time_interval,
@@ -166,7 +167,7 @@ def trip_window_ingest(spark: SparkSession, root: str, start: dt.date = dt.date(
     green = rows_of_month_files(read_table(spark, root, "green_trips"), "green", months)
     path = f"{run_folder(spark, 'trip_window_ingest')}/trips"
     spark.createDataFrame([], WINDOW_ROWS).write.mode("overwrite").parquet(path)
-    window_rows(yellow, green).write.mode("append").parquet(path)
+    load_append(window_rows(yellow, green), path)
     return spark.read.schema(WINDOW_ROWS).parquet(path)
 
 

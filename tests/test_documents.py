@@ -5,7 +5,7 @@ from __future__ import annotations
 import decimal
 import json
 import os
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 from compare import assert_same_rows, duck_rows
