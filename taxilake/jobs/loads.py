@@ -133,7 +133,7 @@ def fingerprint_upsert(spark: SparkSession, root: str) -> DataFrame:
     files = sorted(r[0] for r in raw.select("source_file").distinct().collect() if r[0] is not None)
     for name in files:
         batch = cut_to_one_per_key(keyed.filter(F.col("source_file") == name), "unique_row_id")
-        merge_upsert(batch, target, "unique_row_id", "tpep_pickup_datetime")
+        merge_upsert(batch, target, "unique_row_id", "tpep_pickup_datetime", key_fixes_partition=True)
     return _data_columns(target, spark)
 
 

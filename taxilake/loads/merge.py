@@ -90,7 +90,8 @@ def load_truncate(batch: DataFrame, load: TripLoad, staging_path: str) -> DataFr
     return spark.read.schema(load.schema).parquet(staging_path)
 
 
-def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoad) -> None:
+def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoad,
+                     first_file_only: bool = False) -> None:
     """Appends the batch rows whose ``unique_row_id`` the target does not hold.
 
     The batch is not deduplicated: two new rows with one key are both
@@ -102,6 +103,8 @@ def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoa
     spark = stamped.sparkSession
     col = target.partition_col
     dated = stamped.withColumn(col, target.partition_of(load.pickup))
+    if first_file_only:
+        dated = first_file_rows(dated, [col])
     periods = partition_values(dated, col)
     held = target.read(spark).filter(in_partitions(col, periods)).select("unique_row_id", col)
     new = dated.join(held, ["unique_row_id", col], "left_anti")
@@ -129,14 +132,14 @@ def load_files_in_order(raw: DataFrame, load: TripLoad, target: PartitionedTable
     return files
 
 
-def first_file_rows(stamped: DataFrame) -> DataFrame:
+def first_file_rows(stamped: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Rows whose fingerprint first occurs in their own file, repeats within it kept.
 
     This is what loading the files one after another in name order inserts
     into an empty table: one shuffle on the fingerprint instead of one job
-    per file.
+    per file. ``extra_keys`` are columns the fingerprint already determines.
     """
-    w = Window.partitionBy("unique_row_id")
+    w = Window.partitionBy("unique_row_id", *extra_keys)
     return (stamped.withColumn("__first_file", F.min("filename").over(w))
             .filter(F.col("filename") == F.col("__first_file")).drop("__first_file"))
 
@@ -152,7 +155,7 @@ def backfill(raw: DataFrame, load: TripLoad, target: PartitionedTable, file_col:
     target.create_if_absent(spark)
     named = raw.withColumn("filename", F.col(file_col))
     stamped = load.stamp(load.conform(named), F.col("filename"))
-    merge_insert_new(first_file_rows(stamped), target, load)
+    merge_insert_new(stamped, target, load, first_file_only=True)
 
 
 # ------------------------------------------------------------- replace loads
@@ -211,12 +214,16 @@ def load_delete_insert(batch: DataFrame, target: PartitionedTable, key: str) ->
     rewrite_partitions(target, spark, affected, new_rows)
 
 
-def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str) -> None:
+def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
+                 key_fixes_partition: bool = False) -> None:
     """Updates target rows that match the batch's unique ``key`` and inserts the rest.
 
     The key must be unique in the batch (checked). Affected partitions are the
     batch's dates and the dates of the target rows it replaces, so a row that
-    moves to another day leaves its old partition.
+    moves to another day leaves its old partition. When the key itself fixes
+    the partition (a fingerprint that contains the pickup time), a key can
+    never move, and only the batch's own partitions are read and rewritten
+    instead of searching the whole table for the keys.
     """
     from ..operators.quality import assert_passed, check_unique
 
@@ -224,12 +231,12 @@ def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str)
     target.create_if_absent(spark)
     assert_passed(check_unique(batch, key))
     col = target.partition_col
-    dated = batch.withColumn(col, F.to_date(F.col(ts)))
-    batch_dates = partition_values(dated, col)
-    current_all = target.read(spark)
+    dated = batch.withColumn(col, target.partition_of(ts))
+    affected = set(partition_values(dated, col))
     keys = dated.select(key)
-    moved_from = partition_values(current_all.join(keys, key, "left_semi"), col)
-    affected = sorted(set(batch_dates) | set(moved_from), key=lambda v: (v is None, v or dt.date.min))
+    if not key_fixes_partition:
+        affected |= set(partition_values(target.read(spark).join(keys, key, "left_semi"), col))
+    affected = sorted(affected, key=lambda v: (v is None, v or dt.date.min))
 
     def new_rows(current: DataFrame) -> DataFrame:
         kept = current.join(keys, key, "left_anti")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..loads.merge import TripLoad, first_file_rows, merge_insert_new
+from ..loads.merge import TripLoad, merge_insert_new
 from ..loads.partitions import PartitionedTable, partition_values, rewrite_partitions, folder_label, table_name
 from ..operators.relational import dedup_by_key
 from ..plans import marts, staging
@@ -79,7 +79,7 @@ def ingest_new_files(spark: SparkSession, landing: str, declared: T.StructType,
         named = validated_cast(batch, T.StructType(declared.fields + [T.StructField("filename", T.StringType())]),
                                "landing file")
         stamped = load.stamp(load.conform(named), F.col("filename"))
-        merge_insert_new(first_file_rows(stamped), target, load)
+        merge_insert_new(stamped, target, load, first_file_only=True)
 
     run_available(text, apply, checkpoint)
 

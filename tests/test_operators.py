@@ -150,3 +150,36 @@ def test_views_store_nothing(spark):
     df = spark.range(3).withColumn("y", F.col("id") * 2)
     assert materialize_view(df, "doubles_view").count() == 3
     assert spark.catalog.getTable("doubles_view").tableType.upper() in ("TEMPORARY", "VIEW")
+
+
+def test_external_parquet_table_sees_files_added_later(spark, tmp_path):
+    from taxilake.sources.catalog import external_table_parquet, refresh_table
+
+    folder = tmp_path / "landing"
+    for name, rows in (("yellow_tripdata_2024-01.parquet", [(1,)]), ("green_tripdata_2024-01.parquet", [(9,)])):
+        out = tmp_path / f"parts_{name}"
+        spark.createDataFrame(rows, "x int").coalesce(1).write.parquet(str(out))
+        part = next(p for p in os.listdir(out) if p.endswith(".parquet"))
+        os.makedirs(folder, exist_ok=True)
+        os.rename(out / part, folder / name)
+    table = external_table_parquet(spark, "taxilake_work.ext_later", str(folder), "yellow_tripdata_2024-*")
+    assert [r.x for r in table.collect()] == [1]
+    out = tmp_path / "parts_late"
+    spark.createDataFrame([(2,)], "x int").coalesce(1).write.parquet(str(out))
+    part = next(p for p in os.listdir(out) if p.endswith(".parquet"))
+    os.rename(out / part, folder / "yellow_tripdata_2024-02.parquet")
+    assert sorted(r.x for r in refresh_table(spark, "taxilake_work.ext_later").collect()) == [1, 2]
+
+
+def test_external_csv_table_fails_on_bad_value_and_drops_surplus(spark, tmp_path):
+    from taxilake.sources.catalog import external_table_csv
+
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("fare", T.DoubleType())])
+    good = tmp_path / "good.csv"
+    good.write_text("id,fare,extra\n1,2.5,zzz\n2,,zzz\n")
+    rows = external_table_csv(spark, "taxilake_work.csv_good", str(good), schema).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 2.5), (2, None)]
+    bad = tmp_path / "bad.csv"
+    bad.write_text("id,fare\n1,2.5\nx,3.0\n")
+    with pytest.raises(Exception, match="does not fit"):
+        external_table_csv(spark, "taxilake_work.csv_bad", str(bad), schema).collect()
