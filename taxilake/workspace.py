@@ -17,23 +17,28 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Private folders of local sessions that name no shared folder, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of the session, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new private folder, registered
-    as its checkpoint directory. A cluster session must name one.
+    A local session without the setting gets one private folder for its
+    lifetime, also registered as its checkpoint directory (the setting itself
+    cannot change while the session runs). A cluster session must name one.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="taxilake-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="taxilake-")
+        sc.setCheckpointDir(os.path.join(_LOCAL_ROOTS[app], "rdd-checkpoints"))
+    return _LOCAL_ROOTS[app]
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
