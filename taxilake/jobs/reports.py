@@ -149,13 +149,12 @@ def approx_fare_quantiles_by_zone(spark: SparkSession, root: str, accuracy: int
 def duplicate_trip_groups(spark: SparkSession, root: str) -> DataFrame:
     """Yellow trip identities held by two or more rows, and where they came from.
 
-    One shuffle on the identity serves both groupings: whole rows first (to
-    count exact copies), then identities, since rows equal in everything are
-    equal in their identity and so already sit in the same partition.
+    Whole rows are counted first; that grouping combines copies inside each
+    task before the shuffle, so even a trip copied millions of times reaches
+    the second grouping, by identity, as one row per distinct version.
     """
     yellow = read_table(spark, root, "yellow_trips")
-    whole = (yellow.repartition(*YELLOW_IDENTITY)
-             .groupBy(*yellow.columns).agg(F.count(F.lit(1)).alias("copies")))
+    whole = yellow.groupBy(*yellow.columns).agg(F.count(F.lit(1)).alias("copies"))
     groups = whole.groupBy(*YELLOW_IDENTITY).agg(
         F.sum("copies").cast("bigint").alias("row_count"),
         F.count_distinct("source_file").cast("bigint").alias("file_count"),
@@ -193,3 +192,32 @@ def late_arrival_rows(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(earlier).cast("bigint").alias("earlier_month"),
         F.count_if(~in_month & ~earlier).cast("bigint").alias("other_time"),
         F.max("pickup").alias("last_pickup"))
+
+
+def hvfhv_daily_trips(spark: SparkSession, root: str) -> DataFrame:
+    """High-volume for-hire trips per licensee and pickup date, with shared rides.
+
+    Read with the declared seven-column schema; licence codes are compared
+    exactly, so each code is its own group.
+    """
+    from ..schemas import HVFHV_DECLARED
+
+    hv = spark.read.schema(HVFHV_DECLARED).parquet(f"{root.rstrip('/')}/hvfhv_trips.parquet")
+    return hv.groupBy("hvfhs_license_num", F.to_date("pickup_datetime").alias("pickup_date")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"),
+        F.count_if(F.col("SR_Flag") == "Y").cast("bigint").alias("shared_rides"),
+        F.count_if(F.col("dropoff_datetime").isNull()).cast("bigint").alias("open_trips"))
+
+
+def trip_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Per monthly yellow file: trips whose dropoff precedes pickup, equals it,
+    or lies more than a day later, with the shortest and longest duration in hours."""
+    yellow = read_table(spark, root, "yellow_trips")
+    hours = duration_hours("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    return yellow.select("source_file", hours.alias("h")).groupBy("source_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("h") < 0).cast("bigint").alias("negative"),
+        F.count_if(F.col("h") == 0).cast("bigint").alias("zero"),
+        F.count_if(F.col("h") > 24).cast("bigint").alias("over_a_day"),
+        F.min("h").alias("min_hours"),
+        F.max("h").alias("max_hours"))

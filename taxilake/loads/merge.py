@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -136,11 +136,16 @@ def first_file_rows(stamped: DataFrame, extra_keys: Sequence[str] = ()) -> DataF
     """Rows whose fingerprint first occurs in their own file, repeats within it kept.
 
     This is what loading the files one after another in name order inserts
-    into an empty table: one shuffle on the fingerprint instead of one job
-    per file. ``extra_keys`` are columns the fingerprint already determines.
+    into an empty table, computed at once instead of one job per file.
+    ``extra_keys`` are columns the fingerprint already determines. The first
+    file per fingerprint is a grouping, combined inside each task before the
+    shuffle, joined back on the fingerprint; a fingerprint held by a huge
+    number of copies is split across tasks by adaptive skew-join handling
+    instead of gathered into one window partition.
     """
-    w = Window.partitionBy("unique_row_id", *extra_keys)
-    return (stamped.withColumn("__first_file", F.min("filename").over(w))
+    keys = ["unique_row_id", *extra_keys]
+    first = stamped.groupBy(*keys).agg(F.min("filename").alias("__first_file"))
+    return (stamped.join(first, keys, "inner")
             .filter(F.col("filename") == F.col("__first_file")).drop("__first_file"))
 
 

@@ -118,11 +118,13 @@ def write_clustered(df: DataFrame, ts: str, cluster_by: Sequence[str], path: str
     Range partitioning on (date, cluster keys) spreads a large day over several
     tasks, each holding a contiguous key range, and the in-task sort keeps every
     written file ordered, so per-file min/max statistics let a filter on the
-    cluster key skip most files.
+    cluster key skip most files. A row hash after the keys lets the range
+    split even a single heavy (day, key) value over several tasks.
     """
     out = df.withColumn(date_col, F.to_date(F.col(ts)))
     keys = [date_col, *cluster_by]
-    (out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    (out.repartitionByRange(*keys, spread).sortWithinPartitions(*keys)
         .write.mode("overwrite").partitionBy(date_col).parquet(path))
     return read_date_partitioned(df.sparkSession, path, date_col)
 
