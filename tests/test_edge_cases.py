@@ -240,3 +240,33 @@ def test_clustered_files_are_sorted_by_vendor(spark, tmp_path):
 def test_staged_columns_match_the_common_schema(spark):
     df = _staged(spark, [_yellow(DAY)])
     assert [f.name for f in df.schema.fields][:-1] == STAGED_TRIPS.names
+
+
+def test_report_rerun_replaces_only_its_day(spark, tmp_path):
+    from taxilake.loads.partitions import rewrite_partitions
+
+    schema = T.StructType([T.StructField("taxi_type", T.StringType()), T.StructField("trip_count", T.LongType())])
+    target = _table(tmp_path, "report", schema, col="trip_date")
+    target.create_if_absent(spark)
+    days = [dt.date(2024, 6, d) for d in (1, 2, 3)]
+    first = spark.createDataFrame([("yellow", 10, d) for d in days], "taxi_type string, trip_count bigint, trip_date date")
+    rewrite_partitions(target, spark, days, lambda current: first)
+    rerun = spark.createDataFrame([("green", 4, days[1])], "taxi_type string, trip_count bigint, trip_date date")
+    rewrite_partitions(target, spark, [days[1]], lambda current: rerun)
+    got = sorted((r.trip_date.day, r.taxi_type, r.trip_count) for r in target.read(spark).collect())
+    assert got == [(1, "yellow", 10), (2, "green", 4), (3, "yellow", 10)]
+
+
+def test_drifting_months_conform_to_one_table(spark):
+    from taxilake.operators.relational import union_by_name
+
+    target = T.StructType([T.StructField("VendorID", T.LongType()), T.StructField("airport_fee", T.DoubleType())])
+    jan = spark.createDataFrame([(1, 2)], "VendorID int, airport_fee int")
+    feb = spark.createDataFrame([(2, 1.75)], "VendorID bigint, airport_fee double")
+    mar = spark.createDataFrame([(3,)], "vendorid bigint")
+    months = [conform_schema(m, target, add_missing=True) for m in (jan, feb, mar)]
+    both = union_by_name(months)
+    assert both.schema == target
+    assert sorted(tuple(r) for r in both.collect()) == [(1, 2.0), (2, 1.75), (3, None)]
+    kept = conform_schema(mar, target, add_missing=False)
+    assert kept.columns == ["VendorID"]
