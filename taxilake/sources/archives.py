@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from ..schemas import BIKE_RIDES
 
 CHUNK_ROWS = 100_000
 
+# The unzipping code runs in Python workers; ship it by value so executors
+# need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def is_data_member(name: str) -> bool:
     """True for CSV members that carry data."""
