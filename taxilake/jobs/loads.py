@@ -69,7 +69,8 @@ def _data_columns(table: PartitionedTable, spark: SparkSession) -> DataFrame:
 
 def _merge_load(spark: SparkSession, root: str, service: str, load: TripLoad) -> DataFrame:
     folder = run_folder(spark, f"{service}_file_merge_load")
-    target = work_table(spark, f"{service}_tripdata", load.schema, folder, granularity="month")
+    target = work_table(spark, f"{service}_tripdata", load.schema, folder, granularity="month",
+                        bucket_key="unique_row_id")
     raw = read_table(spark, root, f"{service}_trips")
     load_files_in_order(raw, load, target, f"{folder}/staging")
     return _data_columns(target, spark)
@@ -89,7 +90,8 @@ def month_range_backfill(spark: SparkSession, root: str, first: dt.date = dt.dat
                          last: dt.date = dt.date(2024, 8, 1)) -> DataFrame:
     """The yellow merge load for every month from ``first`` to ``last`` in one job."""
     folder = run_folder(spark, "month_range_backfill")
-    target = work_table(spark, "yellow_tripdata", YELLOW_TARGET, folder, granularity="month")
+    target = work_table(spark, "yellow_tripdata", YELLOW_TARGET, folder, granularity="month",
+                        bucket_key="unique_row_id")
     raw = read_table(spark, root, "yellow_trips")
     chosen = rows_of_month_files(raw, "yellow", months_touched(first, last))
     backfill(chosen, YELLOW_ROW_STORE, target)

@@ -104,10 +104,10 @@ def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoa
     col = target.partition_col
     dated = stamped.withColumn(col, target.partition_of(load.pickup))
     if first_file_only:
-        dated = first_file_rows(dated, [col])
+        dated = first_file_rows(dated)
     periods = partition_values(dated, col)
-    held = target.read(spark).filter(in_partitions(col, periods)).select("unique_row_id", col)
-    new = dated.join(held, ["unique_row_id", col], "left_anti")
+    held = target.read(spark).filter(in_partitions(col, periods)).select("unique_row_id")
+    new = dated.join(held, "unique_row_id", "left_anti")
     target.append(new)
 
 
@@ -257,11 +257,17 @@ def cut_to_one_per_key(batch: DataFrame, key: str) -> DataFrame:
 
 
 def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: str | None = None,
-               granularity: str = "day") -> PartitionedTable:
-    """A table partitioned by pickup date (or pickup month) for this run, under a fresh name."""
+               granularity: str = "day", bucket_key: str | None = None) -> PartitionedTable:
+    """A table partitioned by pickup date (or pickup month) for this run, under a fresh name.
+
+    With ``bucket_key`` it is bucketed on that column into as many buckets as
+    the session's shuffle width.
+    """
     from .partitions import folder_label, table_name
 
     folder = folder or run_folder(spark, label)
     suffix = folder_label(folder)
     col = PICKUP_MONTH if granularity == "month" else PICKUP_DATE
-    return PartitionedTable(table_name(f"{label}_{suffix}"), f"{folder}/table", schema, col, granularity)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucket_key else 0
+    return PartitionedTable(table_name(f"{label}_{suffix}"), f"{folder}/table", schema, col, granularity,
+                            bucket_key, buckets)

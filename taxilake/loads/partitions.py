@@ -30,13 +30,21 @@ WORK_SCHEMA = "taxilake_work"
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet table at ``path`` partitioned by the date column ``partition_col``,
-    registered in the catalog as ``name``; ``schema`` lists the data columns."""
+    registered in the catalog as ``name``; ``schema`` lists the data columns.
+
+    With ``bucket_key`` the table is also bucketed on that column into
+    ``buckets`` buckets and is written and read through the catalog, so joins
+    on the key find the table side already partitioned and shuffle only the
+    other side. Bucketed tables are append-only here.
+    """
 
     name: str
     path: str
     schema: T.StructType
     partition_col: str
     granularity: str = "day"
+    bucket_key: str | None = None
+    buckets: int = 0
 
     def partition_of(self, ts: Column | str) -> Column:
         """The partition value of a timestamp: its date, or the first day of its month."""
@@ -58,19 +66,34 @@ class PartitionedTable:
             return
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{WORK_SCHEMA}` "
                   f"LOCATION '{shared_root(spark)}/taxilake/catalog'")
-        (spark.createDataFrame([], self.full_schema).write.mode("append")
-            .partitionBy(self.partition_col).parquet(self.path))
+        clustered = ""
+        if self.bucket_key:
+            clustered = f" CLUSTERED BY (`{self.bucket_key}`) INTO {self.buckets} BUCKETS"
+        else:
+            (spark.createDataFrame([], self.full_schema).write.mode("append")
+                .partitionBy(self.partition_col).parquet(self.path))
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.full_schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
-                  f"PARTITIONED BY (`{self.partition_col}`) LOCATION '{self.path}'")
+                  f"PARTITIONED BY (`{self.partition_col}`){clustered} LOCATION '{self.path}'")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, data columns then the partition column."""
+        if self.bucket_key:
+            spark.catalog.refreshTable(self.name)
+            return spark.table(self.name).select(*self.full_schema.names)
         return spark.read.schema(self.full_schema).option("basePath", self.path).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        """Appends rows; each date's rows are gathered into few files."""
-        (rows.select(*self.full_schema.names).hint("rebalance", self.partition_col)
+        """Appends rows; each date's rows are gathered into few files.
+
+        A bucketed table is appended through the catalog, which writes each
+        task's rows into the bucket files of their key.
+        """
+        ordered = rows.select(*self.full_schema.names)
+        if self.bucket_key:
+            ordered.write.insertInto(self.name)
+            return
+        (ordered.hint("rebalance", self.partition_col)
             .write.mode("append").partitionBy(self.partition_col).parquet(self.path))
 
 
@@ -118,6 +141,8 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
     """
     if not affected:
         return
+    if table.bucket_key:
+        raise ValueError(f"{table.name} is bucketed and append-only")
     current = table.read(spark).filter(in_partitions(table.partition_col, affected))
     staged_path = f"{run_folder(spark, 'staged_partitions')}/rows"
     result = new_rows(current).select(*table.full_schema.names)
