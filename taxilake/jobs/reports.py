@@ -26,7 +26,7 @@ from ..operators.relational import (
     sort_rows,
 )
 from ..plans import staging
-from ..schemas import SEED_VENDOR_NAMES, YELLOW_IDENTITY
+from ..schemas import HVFHV_DECLARED, SEED_VENDOR_NAMES, YELLOW_IDENTITY
 from .common import read_table
 
 TRIP_DAY = dt.date(2024, 11, 15)
@@ -200,8 +200,6 @@ def hvfhv_daily_trips(spark: SparkSession, root: str) -> DataFrame:
     Read with the declared seven-column schema; licence codes are compared
     exactly, so each code is its own group.
     """
-    from ..schemas import HVFHV_DECLARED
-
     hv = spark.read.schema(HVFHV_DECLARED).parquet(f"{root.rstrip('/')}/hvfhv_trips.parquet")
     return hv.groupBy("hvfhs_license_num", F.to_date("pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"),

@@ -23,7 +23,16 @@ from ..functions.numbers import strict_integer, whole_number_text
 from ..functions.times import nanos_to_timestamp
 from ..operators.relational import dedup_by_key
 from ..workspace import run_folder
-from .partitions import PartitionedTable, in_partitions, partition_values, rewrite_partitions
+from ..operators.quality import assert_passed, check_unique
+from .partitions import (
+    PartitionedTable,
+    dates_between,
+    folder_label,
+    in_partitions,
+    partition_values,
+    rewrite_partitions,
+    table_name,
+)
 
 PICKUP_DATE = "pickup_date"
 PICKUP_MONTH = "pickup_month"
@@ -182,8 +191,6 @@ def load_time_interval(batch: DataFrame, target: PartitionedTable, ts: str,
     rows outside the interval, NULL times included, are kept as they are. An
     empty batch still clears the interval.
     """
-    from .partitions import dates_between
-
     spark = batch.sparkSession
     target.create_if_absent(spark)
     col = target.partition_col
@@ -230,8 +237,6 @@ def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
     never move, and only the batch's own partitions are read and rewritten
     instead of searching the whole table for the keys.
     """
-    from ..operators.quality import assert_passed, check_unique
-
     spark = batch.sparkSession
     target.create_if_absent(spark)
     assert_passed(check_unique(batch, key))
@@ -263,8 +268,6 @@ def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: st
     With ``bucket_key`` it is bucketed on that column into as many buckets as
     the session's shuffle width.
     """
-    from .partitions import folder_label, table_name
-
     folder = folder or run_folder(spark, label)
     suffix = folder_label(folder)
     col = PICKUP_MONTH if granularity == "month" else PICKUP_DATE

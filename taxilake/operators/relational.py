@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.numbers import strict_integer
+
 # Lookups with at most this many rows are broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_ROW_LIMIT = 100_000
 
 
 def _col(c: Column | str) -> Column:
@@ -54,8 +56,6 @@ def conform_schema(df: DataFrame, schema: T.StructType, add_missing: bool = True
     fractional value cast to an integer column fails the query instead of being
     cut.
     """
-    from ..functions.numbers import strict_integer
-
     by_lower = {f.name.lower(): f for f in df.schema.fields}
     out: list[Column] = []
     used = set()
