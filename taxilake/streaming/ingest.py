@@ -12,12 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..loads.merge import TripLoad, merge_insert_new
-from ..loads.partitions import PartitionedTable, partition_values, rewrite_partitions, folder_label, table_name
+from ..loads.partitions import (
+    PartitionedTable,
+    folder_label,
+    in_partitions,
+    partition_values,
+    rewrite_partitions,
+    table_name,
+)
 from ..operators.relational import dedup_by_key
 from ..plans import marts, staging
 from ..schemas import FACT_TRIPS, GREEN_RAW, YELLOW_RAW, ZONE_REVENUE
@@ -95,17 +102,26 @@ def _month_start(col: str):
     return F.trunc(F.to_date(F.col(col)), "month")
 
 
+def _survivor_order(alias: str) -> Column:
+    """The fact's survivor order as one comparable value: each remaining column
+    as (is NULL, value), so NULLs sort last."""
+    rest = [c for c in marts.FACT_COLUMNS if c not in marts.FACT_KEY and c != "trip_id"]
+    return F.struct(*[F.struct(F.col(f"{alias}.{c}").isNull(), F.col(f"{alias}.{c}")) for c in rest])
+
+
 def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing: str, zones: DataFrame,
                         folder: str, green_schema: T.StructType = GREEN_FILE,
                         yellow_schema: T.StructType = YELLOW_FILE) -> DataFrame:
     """Keeps monthly zone revenue current as green and yellow files stream in.
 
-    Each batch is staged and merged into a deduplicated trip fact stored by
-    pickup month: the months the batch touches are rebuilt from their current
-    trips plus the batch, keeping the fact's survivor rule, and their revenue
-    rows are recomputed. A late trip therefore revises its own pickup month, a
-    repeated trip is counted once, and replaying a batch is harmless because
-    the rebuilt months are a pure function of their trips.
+    Each batch is staged and cut to one row per trip identity, then merged
+    into a trip fact stored by pickup month. Identities the fact does not hold
+    are appended; the anti join reads only the identity columns of the months
+    the batch touches. Only where an arriving row beats the stored survivor
+    (by the fact's order) is its month rebuilt. The revenue rows of the touched
+    months are then recomputed from the fact, so a late trip revises its own
+    pickup month and a repeated trip is counted once. Every step is idempotent,
+    so a replayed batch changes nothing.
 
     The fact, the report and the stream's checkpoint live under ``folder``;
     returns the report.
@@ -122,22 +138,36 @@ def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing:
     staged = marts.union_services(green, yellow)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn(FACT_MONTH, _month_start("pickup_datetime"))
-        months = partition_values(dated, FACT_MONTH)
-        if not months:
-            return
-
-        def rebuild(current: DataFrame) -> DataFrame:
-            both = current.drop("trip_id").unionByName(dated.drop("payment_type_description"))
-            rest = [c for c in marts.FACT_COLUMNS if c not in marts.FACT_KEY and c != "trip_id"]
-            kept = dedup_by_key(both, marts.FACT_KEY, [F.col(c).asc_nulls_last() for c in rest])
-            return marts.fact_trips_keyed(kept).withColumn(FACT_MONTH, _month_start("pickup_datetime"))
-
-        rewrite_partitions(fact, spark, months, rebuild)
-        trips = fact.read(spark).filter(F.col(FACT_MONTH).isin(months))
-        report = marts.monthly_zone_revenue(trips, locations).withColumn(
-            REVENUE_MONTH, F.make_date(F.col("revenue_year"), F.col("revenue_month"), F.lit(1)))
-        rewrite_partitions(revenue, spark, months, lambda current: report)
+        arrivals = (marts.fact_trips(batch.drop("payment_type_description"))
+                    .withColumn(FACT_MONTH, _month_start("pickup_datetime")).persist())
+        try:
+            months = partition_values(arrivals, FACT_MONTH)
+            if not months:
+                return
+            held = fact.read(spark).filter(in_partitions(FACT_MONTH, months))
+            same = [F.col(f"a.{k}").eqNullSafe(F.col(f"h.{k}")) for k in marts.FACT_KEY]
+            better = (arrivals.alias("a").join(held.alias("h"), same, "inner")
+                      .filter(_survivor_order("a") < _survivor_order("h")).select(F.col(f"a.{FACT_MONTH}")))
+            rebuild = partition_values(better, FACT_MONTH)
+            fresh = arrivals.alias("a").join(held.select(*marts.FACT_KEY).alias("h"), same, "left_anti")
+            if rebuild:
+                fresh = fresh.filter(~F.col(FACT_MONTH).isin(rebuild))
+            fact.append(fresh)
+            if rebuild:
+                def merged(current: DataFrame) -> DataFrame:
+                    mine = arrivals.filter(F.col(FACT_MONTH).isin(rebuild)).drop("trip_id")
+                    both = current.drop("trip_id").unionByName(mine)
+                    rest = [c for c in marts.FACT_COLUMNS if c not in marts.FACT_KEY and c != "trip_id"]
+                    kept = dedup_by_key(both, marts.FACT_KEY, [F.col(c).asc_nulls_last() for c in rest])
+                    return marts.fact_trips_keyed(kept).withColumn(FACT_MONTH, _month_start("pickup_datetime"))
+
+                rewrite_partitions(fact, spark, rebuild, merged)
+            trips = fact.read(spark).filter(in_partitions(FACT_MONTH, months))
+            report = marts.monthly_zone_revenue(trips, locations).withColumn(
+                REVENUE_MONTH, F.make_date(F.col("revenue_year"), F.col("revenue_month"), F.lit(1)))
+            rewrite_partitions(revenue, spark, months, lambda current: report)
+        finally:
+            arrivals.unpersist()
 
     run_available(staged, apply, f"{folder}/checkpoint")
     return revenue.read(spark).select(*ZONE_REVENUE.names)

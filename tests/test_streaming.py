@@ -82,8 +82,11 @@ def test_zone_revenue_stream_counts_late_and_repeated_trips_once(spark, tmp_path
     zones = spark.createDataFrame([(1, "Manhattan", "Alpha", "Yellow Zone"), (2, "Queens", "Beta", "Boro Zone")],
                                   "LocationID int, Borough string, Zone string, service_zone string")
     jan = [_yellow_row(T0, 1, 20.0), _yellow_row(T0, 1, 20.0), _yellow_row(T0 + dt.timedelta(hours=1), 2, 15.0)]
+    # the last February row repeats a January trip's identity with a smaller fare,
+    # so it replaces the stored survivor of that identity
     feb = [_yellow_row(T0, 1, 20.0), _yellow_row(T0 + dt.timedelta(days=30), 1, 30.0),
-           _yellow_row(T0 + dt.timedelta(hours=2), None, 12.0)]
+           _yellow_row(T0 + dt.timedelta(hours=2), None, 12.0),
+           _yellow_row(T0 + dt.timedelta(hours=1), 2, 15.0, tip=3.0)]
     green_empty = spark.createDataFrame([], ingest.GREEN_FILE)
     _drop_file(spark, green_empty, green_landing, tmp_path, "green_0")
     _drop_file(spark, _raw_yellow(spark, jan), yellow_landing, tmp_path, "yellow_1")
@@ -98,6 +101,8 @@ def test_zone_revenue_stream_counts_late_and_repeated_trips_once(spark, tmp_path
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     jan_zone1 = got.filter((F.col("revenue_month") == 1) & (F.col("pickup_locationid") == 1)).first()
     assert jan_zone1.total_trips == 1
+    jan_zone2 = got.filter((F.col("revenue_month") == 1) & (F.col("pickup_locationid") == 2)).first()
+    assert (jan_zone2.total_trips, float(jan_zone2.total_fare_amount)) == (1, 11.0)
 
 
 def test_daily_counts_stream_restores_state_across_restarts(spark, tmp_path):
