@@ -38,7 +38,7 @@ from ..schemas import (
     YELLOW_WAREHOUSE,
 )
 from ..sources.files import months_touched, rows_of_month_files
-from ..workspace import run_folder
+from ..workspace import input_bytes, run_folder
 from .common import read_table
 
 # Row-store loads: seven-field hex fingerprint.
@@ -63,6 +63,10 @@ WINDOW_ROWS = T.StructType([
 ])
 
 
+def _table_bytes(spark: SparkSession, root: str, name: str) -> int:
+    return input_bytes(spark, [f"{root.rstrip('/')}/{name}.parquet"])
+
+
 def _data_columns(table: PartitionedTable, spark: SparkSession) -> DataFrame:
     return table.read(spark).select(*table.schema.names)
 
@@ -70,7 +74,7 @@ def _data_columns(table: PartitionedTable, spark: SparkSession) -> DataFrame:
 def _merge_load(spark: SparkSession, root: str, service: str, load: TripLoad) -> DataFrame:
     folder = run_folder(spark, f"{service}_file_merge_load")
     target = work_table(spark, f"{service}_tripdata", load.schema, folder, granularity="month",
-                        bucket_key="unique_row_id")
+                        bucket_key="unique_row_id", expected_bytes=_table_bytes(spark, root, f"{service}_trips"))
     raw = read_table(spark, root, f"{service}_trips")
     load_files_in_order(raw, load, target, f"{folder}/staging")
     return _data_columns(target, spark)
@@ -91,7 +95,7 @@ def month_range_backfill(spark: SparkSession, root: str, first: dt.date = dt.dat
     """The yellow merge load for every month from ``first`` to ``last`` in one job."""
     folder = run_folder(spark, "month_range_backfill")
     target = work_table(spark, "yellow_tripdata", YELLOW_TARGET, folder, granularity="month",
-                        bucket_key="unique_row_id")
+                        bucket_key="unique_row_id", expected_bytes=_table_bytes(spark, root, "yellow_trips"))
     raw = read_table(spark, root, "yellow_trips")
     chosen = rows_of_month_files(raw, "yellow", months_touched(first, last))
     backfill(chosen, YELLOW_ROW_STORE, target)

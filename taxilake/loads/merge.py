@@ -22,13 +22,12 @@ from ..functions.fingerprints import fingerprint_binary, fingerprint_hex
 from ..functions.numbers import strict_integer, whole_number_text
 from ..functions.times import nanos_to_timestamp
 from ..operators.relational import dedup_by_key
-from ..workspace import run_folder
+from ..workspace import bucket_count, run_folder
 from ..operators.quality import assert_passed, check_unique
 from .partitions import (
     PartitionedTable,
     dates_between,
     folder_label,
-    in_partitions,
     partition_values,
     rewrite_partitions,
     table_name,
@@ -115,7 +114,7 @@ def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoa
     if first_file_only:
         dated = first_file_rows(dated)
     periods = partition_values(dated, col)
-    held = target.read(spark).filter(in_partitions(col, periods)).select("unique_row_id")
+    held = target.read_partitions(spark, periods).select("unique_row_id")
     new = dated.join(held, "unique_row_id", "left_anti")
     target.append(new)
 
@@ -262,15 +261,20 @@ def cut_to_one_per_key(batch: DataFrame, key: str) -> DataFrame:
 
 
 def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: str | None = None,
-               granularity: str = "day", bucket_key: str | None = None) -> PartitionedTable:
+               granularity: str = "day", bucket_key: str | None = None,
+               expected_bytes: int | None = None) -> PartitionedTable:
     """A table partitioned by pickup date (or pickup month) for this run, under a fresh name.
 
-    With ``bucket_key`` it is bucketed on that column into as many buckets as
-    the session's shuffle width.
+    With ``bucket_key`` it is bucketed on that column, one bucket per 128 MB of
+    ``expected_bytes`` (the size it is expected to reach) up to the session's
+    shuffle width.
     """
     folder = folder or run_folder(spark, label)
     suffix = folder_label(folder)
     col = PICKUP_MONTH if granularity == "month" else PICKUP_DATE
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions")) if bucket_key else 0
+    buckets = 0
+    if bucket_key:
+        width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = bucket_count(spark, expected_bytes) if expected_bytes is not None else width
     return PartitionedTable(table_name(f"{label}_{suffix}"), f"{folder}/table", schema, col, granularity,
                             bucket_key, buckets)

@@ -83,15 +83,38 @@ class PartitionedTable:
             return spark.table(self.name).select(*self.full_schema.names)
         return spark.read.schema(self.full_schema).option("basePath", self.path).parquet(self.path)
 
+    def read_partitions(self, spark: SparkSession, values: Iterable) -> DataFrame:
+        """The rows of the partitions ``values`` only.
+
+        A path table is read through one glob over exactly those partition
+        folders, so the rest of the table is not even listed; a bucketed table
+        is read through the catalog with a partition filter.
+        """
+        values = [v for v in values]
+        if self.bucket_key:
+            return self.read(spark).filter(in_partitions(self.partition_col, values))
+        dirs = [_partition_dir(self.partition_col, v) for v in values]
+        if not dirs:
+            return spark.createDataFrame([], self.full_schema)
+        pattern = f"{self.path.rstrip('/')}/{{{','.join(dirs)}}}"
+        jvm = spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(pattern)
+        found = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(jpath)
+        if not found:
+            return spark.createDataFrame([], self.full_schema)
+        return spark.read.schema(self.full_schema).option("basePath", self.path).parquet(pattern)
+
     def append(self, rows: DataFrame) -> None:
         """Appends rows; each date's rows are gathered into few files.
 
-        A bucketed table is appended through the catalog, which writes each
-        task's rows into the bucket files of their key.
+        A bucketed table is appended through the catalog. Rows are first
+        hash-partitioned on the bucket key into as many tasks as buckets, the
+        same hashing the table uses, so each task writes one bucket's file per
+        partition instead of a file for every bucket.
         """
         ordered = rows.select(*self.full_schema.names)
         if self.bucket_key:
-            ordered.write.insertInto(self.name)
+            ordered.repartition(self.buckets, self.bucket_key).write.insertInto(self.name)
             return
         (ordered.hint("rebalance", self.partition_col)
             .write.mode("append").partitionBy(self.partition_col).parquet(self.path))
@@ -102,6 +125,13 @@ def folder_label(folder: str) -> str:
     return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
+def _partition_dir(col: str, value) -> str:
+    """The folder name of one partition value (NULL is Hive's default partition)."""
+    if value is None:
+        return f"{col}=__HIVE_DEFAULT_PARTITION__"
+    return f"{col}={value.isoformat() if hasattr(value, 'isoformat') else value}"
+
+
 def table_name(label: str) -> str:
     """A catalog name in the work schema; ``label`` holds letters, digits and underscores."""
     if not label.replace("_", "").isalnum():
@@ -143,7 +173,7 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
         return
     if table.bucket_key:
         raise ValueError(f"{table.name} is bucketed and append-only")
-    current = table.read(spark).filter(in_partitions(table.partition_col, affected))
+    current = table.read_partitions(spark, affected)
     staged_path = f"{run_folder(spark, 'staged_partitions')}/rows"
     result = new_rows(current).select(*table.full_schema.names)
     (result.hint("rebalance", table.partition_col).write.mode("overwrite")

@@ -20,7 +20,6 @@ from ..loads.merge import TripLoad, merge_insert_new
 from ..loads.partitions import (
     PartitionedTable,
     folder_label,
-    in_partitions,
     partition_values,
     rewrite_partitions,
     table_name,
@@ -144,7 +143,7 @@ def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing:
             months = partition_values(arrivals, FACT_MONTH)
             if not months:
                 return
-            held = fact.read(spark).filter(in_partitions(FACT_MONTH, months))
+            held = fact.read_partitions(spark, months)
             same = [F.col(f"a.{k}").eqNullSafe(F.col(f"h.{k}")) for k in marts.FACT_KEY]
             better = (arrivals.alias("a").join(held.alias("h"), same, "inner")
                       .filter(_survivor_order("a") < _survivor_order("h")).select(F.col(f"a.{FACT_MONTH}")))
@@ -162,7 +161,7 @@ def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing:
                     return marts.fact_trips_keyed(kept).withColumn(FACT_MONTH, _month_start("pickup_datetime"))
 
                 rewrite_partitions(fact, spark, rebuild, merged)
-            trips = fact.read(spark).filter(in_partitions(FACT_MONTH, months))
+            trips = fact.read_partitions(spark, months)
             report = marts.monthly_zone_revenue(trips, locations).withColumn(
                 REVENUE_MONTH, F.make_date(F.col("revenue_year"), F.col("revenue_month"), F.lit(1)))
             rewrite_partitions(revenue, spark, months, lambda current: report)

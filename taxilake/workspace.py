@@ -51,3 +51,23 @@ def ensure_session_defaults(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total stored size of the files under ``paths``, from the file system's summary."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(conf).getContentSummary(path).getLength()
+    return total
+
+
+def bucket_count(spark: SparkSession, nbytes: int, bucket_bytes: int = 128 << 20) -> int:
+    """Buckets for a table of about ``nbytes``: one per ``bucket_bytes``, at most
+    the session's shuffle width (so joins keep one task per bucket) and at
+    least the session's parallelism (so a small table still uses every core)."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = max(1, min(width, spark.sparkContext.defaultParallelism))
+    return max(floor, min(width, -(-nbytes // bucket_bytes)))
