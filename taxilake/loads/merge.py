@@ -222,7 +222,7 @@ def load_delete_insert(batch: DataFrame, target: PartitionedTable, key: str) ->
         kept = current.join(keys, current[key].eqNullSafe(keys[key]), "left_anti")
         return kept.unionByName(batch.select(*kept.columns))
 
-    rewrite_partitions(target, spark, affected, new_rows)
+    rewrite_partitions(target, spark, affected, new_rows, may_empty=False)
 
 
 def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
@@ -251,7 +251,8 @@ def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
         kept = current.join(keys, key, "left_anti")
         return kept.unionByName(dated.select(*kept.columns))
 
-    rewrite_partitions(target, spark, affected, new_rows)
+    # a moved key can leave its old partition empty; a fixed one cannot
+    rewrite_partitions(target, spark, affected, new_rows, may_empty=not key_fixes_partition)
 
 
 def cut_to_one_per_key(batch: DataFrame, key: str) -> DataFrame:

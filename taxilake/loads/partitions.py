@@ -163,11 +163,13 @@ def dates_between(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
 
 
 def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: list,
-                       new_rows: Callable[[DataFrame], DataFrame]) -> None:
+                       new_rows: Callable[[DataFrame], DataFrame], may_empty: bool = True) -> None:
     """Replaces the partitions ``affected`` with ``new_rows(their current rows)``.
 
     ``new_rows`` returns rows with the table's data columns and partition
     column; rows it returns for partitions outside ``affected`` are written too.
+    Callers whose new rows reach every affected partition pass
+    ``may_empty=False`` to skip looking for partitions left empty.
     """
     if not affected:
         return
@@ -181,6 +183,8 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
     staged = spark.read.schema(table.full_schema).parquet(staged_path)
     (staged.hint("rebalance", table.partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(table.partition_col).parquet(table.path))
+    if not may_empty:
+        return
     kept = set(partition_values(staged, table.partition_col))
     emptied = [v for v in affected if v not in kept and v is not None]
     if emptied:
