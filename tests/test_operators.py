@@ -183,3 +183,15 @@ def test_external_csv_table_fails_on_bad_value_and_drops_surplus(spark, tmp_path
     bad.write_text("id,fare\n1,2.5\nx,3.0\n")
     with pytest.raises(Exception, match="does not fit"):
         external_table_csv(spark, "taxilake_work.csv_bad", str(bad), schema).collect()
+
+
+def test_unfiltered_count_reads_no_columns(spark, tmp_path):
+    from taxilake.sinks.tables import write_date_partitioned
+
+    rows = [(dt.datetime(2024, 3, 1 + d % 5, 8), float(d)) for d in range(50)]
+    df = spark.createDataFrame(rows, "tpep_dropoff_datetime timestamp_ntz, fare_amount double")
+    copy = write_date_partitioned(df, "tpep_dropoff_datetime", str(tmp_path / "copy"), "dropoff_date")
+    counted = copy.groupBy().count()
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<>" in plan
+    assert counted.first()[0] == 50
