@@ -270,3 +270,31 @@ def test_drifting_months_conform_to_one_table(spark):
     assert sorted(tuple(r) for r in both.collect()) == [(1, 2.0), (2, 1.75), (3, None)]
     kept = conform_schema(mar, target, add_missing=False)
     assert kept.columns == ["VendorID"]
+
+
+def test_truncate_load_keeps_only_the_latest_file(spark, tmp_path):
+    from taxilake.loads.merge import load_truncate
+
+    schema = T.StructType([T.StructField("unique_row_id", T.StringType()), T.StructField("filename", T.StringType()),
+                           T.StructField("VendorID", T.StringType()), T.StructField("passenger_count", T.IntegerType())])
+    load = TripLoad(schema, ["VendorID"], "pickup")
+    raw = spark.createDataFrame([(1, 2.0, "a.csv"), (2, 1.0, "b.csv"), (2, 1.0, "b.csv")],
+                                "VendorID bigint, passenger_count double, source_file string")
+    staging = str(tmp_path / "staging")
+    load_truncate(raw.filter("source_file = 'a.csv'"), load, staging)
+    for _ in range(2):
+        got = sorted(tuple(r) for r in load_truncate(raw.filter("source_file = 'b.csv'"), load, staging).collect())
+        assert got == [(None, None, "2", 1), (None, None, "2", 1)]
+
+
+def test_seed_reload_replaces_the_earlier_copy(spark, tmp_path):
+    from taxilake.sinks.tables import materialize_table
+    from taxilake.sources.files import load_seed
+
+    path = str(tmp_path / "zones")
+    first = spark.createDataFrame([(1, "A", "x", "s"), (2, "B", "y", "s")], "a int, b string, c string, d string")
+    second = spark.createDataFrame([(3, "C", "N/A", "N/A")], "a int, b string, c string, d string")
+    names = ["location_id", "borough", "zone", "service_zone"]
+    materialize_table(load_seed(first, names), path)
+    got = materialize_table(load_seed(second, names), path).collect()
+    assert [tuple(r) for r in got] == [(3, "C", "N/A", "N/A")]
