@@ -70,16 +70,18 @@ def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], ch
 
 
 def ingest_new_files(spark: SparkSession, landing: str, declared: T.StructType, load: TripLoad,
-                     target: PartitionedTable, checkpoint: str) -> None:
+                     target: PartitionedTable, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Loads each newly arrived monthly CSV file once into the cumulative table.
 
     A batch is typed with the declared schema, stamped with fingerprint and
     file name, cut to the rows whose fingerprint first occurs in their own
     file, and merged insert-only: a replayed or repeated file adds nothing,
-    and a restart skips the files already processed.
+    and a restart skips the files already processed. A batch may hold many
+    files; the cut keeps each fingerprint's rows of the earliest file, so the
+    result equals loading them one by one. ``files_per_batch`` bounds a batch.
     """
     target.create_if_absent(spark)
-    text = csv_file_stream(spark, landing, declared)
+    text = csv_file_stream(spark, landing, declared, files_per_batch)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         named = validated_cast(batch, T.StructType(declared.fields + [T.StructField("filename", T.StringType())]),
