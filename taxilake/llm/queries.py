@@ -2,15 +2,47 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from taxilake.llm.mixing import taken_words
 from taxilake.llm.near_duplicates import near_duplicates
+from taxilake.llm.packing import pack_documents, with_checksums
+from taxilake.llm.perplexity import quality_scores
+from taxilake.llm.secret_scan import find_secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies: 85 % of five-word shingles in common."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under trusted text, its language's limit, and whether it is accepted."""
+    scored = quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "lang", "perplexity", "limit", "accepted")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences of at most 2048: which piece of a document lies where."""
+    return with_checksums(pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json")))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources at target weights takes."""
+    return taken_words(_table(spark, folder, "documents"))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds passwords, access keys and other secrets."""
+    return find_secrets(_table(spark, folder, "documents"))
