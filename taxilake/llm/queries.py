@@ -5,12 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from taxilake.llm.fingerprints import edit_fingerprints
 from taxilake.llm.mixing import taken_words
 from taxilake.llm.near_duplicates import near_duplicates
+from taxilake.llm.neighbours import nearest
 from taxilake.llm.packing import pack_documents, with_checksums
 from taxilake.llm.perplexity import quality_scores
+from taxilake.llm.pseudonyms import hide_personal_data
 from taxilake.llm.secret_scan import find_secrets
+from taxilake.llm.token_files import read_tokens, write_tokens
+from taxilake.workspace import run_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +52,26 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds passwords, access keys and other secrets."""
     return find_secrets(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as compressed token ids, and what reading the files gives back."""
+    path = f"{run_folder(spark, 'token-files')}/tokens"
+    write_tokens(_table(spark, folder, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how it compares with an edited text and the next document."""
+    return edit_fingerprints(_table(spark, folder, "documents"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with pseudonyms for personal data, under a key for demonstration; real uses pass their own."""
+    return hide_personal_data(_table(spark, folder, "documents"), key=b"demonstration key")
