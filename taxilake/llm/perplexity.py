@@ -139,7 +139,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, s
     have perplexity 1 and are accepted, as is everything if nothing is trusted.
     """
     trusted = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    known = stored(docs.select("doc_id", "text", "lang").join(trusted, "doc_id", "left_semi"), "trusted")
+    # A merge join at every size: one shuffle of the texts, and no copy of all trusted ids in every task.
+    known = stored(docs.select("doc_id", "text", "lang").join(trusted.hint("merge"), "doc_id", "left_semi"), "trusted")
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     model = train(known.where(half == 0).select("text"))
     held = stored(score(known.where(half == 1), model).select("lang", "least_perplexity"), "trusted-scores")
