@@ -14,6 +14,7 @@ from taxilake.llm.neighbours import nearest
 from taxilake.llm.packing import pack_documents, with_checksums
 from taxilake.llm.perplexity import quality_scores
 from taxilake.llm.pseudonyms import hide_personal_data
+from taxilake.llm.repeated_passages import without_repeated_passages
 from taxilake.llm.secret_scan import find_secrets
 from taxilake.llm.token_files import read_tokens, write_tokens
 from taxilake.workspace import run_folder
@@ -75,3 +76,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with pseudonyms for personal data, under a key for demonstration; real uses pass their own."""
     return hide_personal_data(_table(spark, folder, "documents"), key=b"demonstration key")
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document an earlier one already holds in strings of 50 bytes, and what is left."""
+    return without_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
