@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock literal. It is built from text, as a literal of the value itself would move with the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -38,9 +45,11 @@ def to_naive_timestamp(col: Column | str) -> Column:
     """Parses ``yyyy-MM-dd HH:mm:ss`` or ISO text with an offset to ``timestamp_ntz``.
 
     The written wall clock is kept and any offset is dropped. Text that is no
-    timestamp fails the query, as a bad value should.
+    timestamp fails the query, as a bad value should, in ANSI mode or not.
     """
-    return _c(col).cast("timestamp_ntz")
+    c = _c(col)
+    bad = c.isNotNull() & c.try_cast("timestamp_ntz").isNull()
+    return F.when(bad, F.raise_error(F.concat(F.lit("not a timestamp: "), c.cast("string")))).otherwise(c.try_cast("timestamp_ntz"))
 
 
 def epoch_seconds(col: Column | str) -> Column:

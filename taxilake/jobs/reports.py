@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import decode_mapping
-from ..functions.times import duration_hours, nanos_to_timestamp
+from ..functions.times import duration_hours, nanos_to_timestamp, wall_clock
 from ..operators.relational import (
     bottom_k,
     count_by,
@@ -42,8 +42,8 @@ def trips_on_day_count(spark: SparkSession, root: str, day: dt.date = TRIP_DAY)
     """Yellow trips whose pickup falls on ``day``, as a range the scan can push down."""
     yellow = read_table(spark, root, "yellow_trips")
     start = dt.datetime.combine(day, dt.time())
-    cond = ((F.col("tpep_pickup_datetime") >= F.lit(start).cast("timestamp_ntz"))
-            & (F.col("tpep_pickup_datetime") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")))
+    cond = ((F.col("tpep_pickup_datetime") >= wall_clock(start))
+            & (F.col("tpep_pickup_datetime") < wall_clock(start + dt.timedelta(days=1))))
     return count_rows(yellow, cond, "trip_count")
 
 

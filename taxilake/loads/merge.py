@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..functions.fingerprints import fingerprint_binary, fingerprint_hex
 from ..functions.numbers import strict_integer, whole_number_text
-from ..functions.times import nanos_to_timestamp
+from ..functions.times import nanos_to_timestamp, wall_clock
 from ..operators.relational import dedup_by_key
 from ..workspace import bucket_count, run_folder
 from ..operators.quality import assert_passed, check_unique
@@ -111,9 +111,9 @@ def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoa
     spark = stamped.sparkSession
     col = target.partition_col
     dated = stamped.withColumn(col, target.partition_of(load.pickup))
+    periods = partition_values(dated, col)
     if first_file_only:
         dated = first_file_rows(dated)
-    periods = partition_values(dated, col)
     held = target.read_partitions(spark, periods).select("unique_row_id")
     new = dated.join(held, "unique_row_id", "left_anti")
     target.append(new)
@@ -196,8 +196,8 @@ def load_time_interval(batch: DataFrame, target: PartitionedTable, ts: str,
     dated = batch.withColumn(col, F.to_date(F.col(ts)))
     affected = sorted(set(dates_between(start, end)) | set(partition_values(dated, col)),
                       key=lambda v: (v is None, v or dt.date.min))
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = wall_clock(start)
+    hi = wall_clock(end)
 
     def new_rows(current: DataFrame) -> DataFrame:
         kept = current.filter(F.col(ts).isNull() | (F.col(ts) < lo) | (F.col(ts) >= hi))

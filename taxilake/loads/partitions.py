@@ -176,6 +176,7 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
     if table.bucket_key:
         raise ValueError(f"{table.name} is bucketed and append-only")
     current = table.read_partitions(spark, affected)
+    held = set(partition_values(current, table.partition_col)) if may_empty else set()
     staged_path = f"{run_folder(spark, 'staged_partitions')}/rows"
     result = new_rows(current).select(*table.full_schema.names)
     (result.hint("rebalance", table.partition_col).write.mode("overwrite")
@@ -186,11 +187,12 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
     if not may_empty:
         return
     kept = set(partition_values(staged, table.partition_col))
-    emptied = [v for v in affected if v not in kept and v is not None]
+    emptied = [v for v in affected if v not in kept and v in held]
     if emptied:
         empty = spark.createDataFrame([], table.schema)
         empty.createOrReplaceTempView("taxilake_no_rows")
         cols = ", ".join(f"`{c}`" for c in table.schema.names)
         for value in emptied:
-            spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION (`{table.partition_col}` = "
-                      f"DATE'{value.isoformat()}') SELECT {cols} FROM taxilake_no_rows")
+            text = "NULL" if value is None else f"DATE'{value.isoformat()}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION (`{table.partition_col}` = {text}) "
+                      f"SELECT {cols} FROM taxilake_no_rows")

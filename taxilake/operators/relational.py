@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numbers import strict_integer
+from ..functions.times import wall_clock
 
 # Lookups with at most this many rows are broadcast; larger ones are shuffled.
 BROADCAST_ROW_LIMIT = 100_000
@@ -129,8 +130,8 @@ def filter_time_window(df: DataFrame, start: dt.datetime, end: dt.datetime,
     bound belongs to neither window.
     """
     end_col = end_col or start_col
-    lo = F.lit(start).cast("timestamp_ntz")
-    hi = F.lit(end).cast("timestamp_ntz")
+    lo = wall_clock(start)
+    hi = wall_clock(end)
     return df.filter((F.col(start_col) >= lo) & (F.col(end_col) < hi))
 
 

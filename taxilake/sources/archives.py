@@ -33,7 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def is_data_member(name: str) -> bool:
     """True for CSV members that carry data."""
-    return name.lower().endswith(".csv") and not name.startswith("__")
+    return name.endswith(".csv") and not name.startswith("__")
 
 
 def _member_rows(archive: str, member: str, text: io.TextIOBase, columns: Sequence[str]) -> Iterator[pd.DataFrame]:

@@ -1,14 +1,16 @@
 """JSON documents that hold an array of records.
 
-Each body is parsed once on the executors with ``from_json``; every record is
-kept as a ``map<string,string>`` so that an absent key (not in the map) stays
-distinguishable from an explicit JSON null (in the map with a NULL value), and
-numbers keep their text. Bodies that are not valid JSON parse to NULL and so
+Each body is parsed once on the executors; every record is kept as a
+``map<string,string>`` so that an absent key (not in the map) stays
+distinguishable from an explicit JSON null (in the map with a NULL value).
+Numbers keep their text as written, which Spark's own JSON reader would change
+(1e2 to 100.0). Bodies that are not valid JSON, also for text after their end,
 yield no records.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +28,22 @@ def explode_records(docs: DataFrame, field: str = "products", id_col: str = "doc
     Columns: the document id, ``position`` (0-based) and ``record``, the
     element as a map from key to value text.
     """
-    parsed = docs.select(
-        F.col(id_col),
-        F.from_json(F.col(body_col), f"struct<`{field}`: array<map<string,string>>>").alias("doc"))
-    return parsed.select(F.col(id_col), F.posexplode(F.col(f"doc.`{field}`")).alias("position", "record"))
+
+    def text(value: object) -> str | None:
+        return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+
+    def records(body: str | None) -> list | None:
+        try:
+            doc = json.loads(body or "", parse_int=str, parse_float=str)
+        except ValueError:
+            return None
+        found = doc.get(field) if isinstance(doc, dict) else None
+        if not isinstance(found, list):
+            return None
+        return [{k: text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in found]
+
+    parse = F.udf(records, "array<map<string,string>>", useArrow=True)
+    return docs.select(F.col(id_col), F.posexplode(parse(F.col(body_col))).alias("position", "record"))
 
 
 def scan_json_records(spark: SparkSession, paths: Sequence[str] | str, field: str = "products") -> DataFrame:

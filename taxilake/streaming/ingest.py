@@ -152,7 +152,7 @@ def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing:
             rebuild = partition_values(better, FACT_MONTH)
             fresh = arrivals.alias("a").join(held.select(*marts.FACT_KEY).alias("h"), same, "left_anti")
             if rebuild:
-                fresh = fresh.filter(~F.col(FACT_MONTH).isin(rebuild))
+                fresh = fresh.filter(~F.coalesce(F.col(FACT_MONTH).isin(rebuild), F.lit(False)))
             fact.append(fresh)
             if rebuild:
                 def merged(current: DataFrame) -> DataFrame:

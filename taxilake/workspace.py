@@ -65,9 +65,7 @@ def input_bytes(spark: SparkSession, paths: list[str]) -> int:
 
 
 def bucket_count(spark: SparkSession, nbytes: int, bucket_bytes: int = 128 << 20) -> int:
-    """Buckets for a table of about ``nbytes``: one per ``bucket_bytes``, at most
-    the session's shuffle width (so joins keep one task per bucket) and at
+    """Buckets for a table of about ``nbytes``: one per ``bucket_bytes``, and at
     least the session's parallelism (so a small table still uses every core)."""
     width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    floor = max(1, min(width, spark.sparkContext.defaultParallelism))
-    return max(floor, min(width, -(-nbytes // bucket_bytes)))
+    return max(1, min(width, spark.sparkContext.defaultParallelism), -(-nbytes // bucket_bytes))

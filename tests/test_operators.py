@@ -89,8 +89,9 @@ def test_partition_filter_on_a_date_partitioned_copy(spark, tmp_path):
     copy = write_date_partitioned(df, "t", str(tmp_path / "p"), "d")
     picked = filter_date_between(copy, "t", dt.date(2024, 3, 1), dt.date(2024, 3, 15), partition_col="d")
     assert picked.count() == 15
-    plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partition" in plan.lower()
+    assert len(picked.inputFiles()) >= 15
+    scan = picked._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "2024-03-01" in scan and "2024-03-15" in scan
 
 
 def test_lake_rerun_replaces_only_its_partitions(spark, tmp_path):
