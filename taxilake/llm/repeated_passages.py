@@ -75,8 +75,9 @@ def suffix_order(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, gro
         other = np.where(left, (index // width + 1) * width, (index // width - 1) * width)
         low, high = np.minimum(other, n), np.minimum(other + width, n)
         base = low.copy()
-        # Only runs that share a group can be out of order.
-        mixed = (low < high) & (group[order[np.minimum(np.where(left, low, index // width * width), n - 1)]] == group[order[np.where(left, np.minimum((index // width + 1) * width, n) - 1, np.maximum(high - 1, 0))]])
+        # Only suffixes of the group in which the two runs meet can be out of order.
+        meeting = np.where(left, low, high - 1)
+        mixed = (low < high) & (group[order] == group[order[np.minimum(meeting, n - 1)]])
         place = np.where(left, 0, width)
         todo = np.flatnonzero(mixed)
         while len(todo):
@@ -126,8 +127,8 @@ def _spans(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Record
                 count = np.add.reduceat(inside, first, dtype=np.int64)
                 anchor = at[first]
                 span = mix(hashes.part(first, count + size - 1) + (anchor - first).astype(np.uint64) * np.uint64(_BASE) + count.astype(np.uint64))
-                columns = [values[first].astype(np.int64), span.astype(np.int64), docs[row + doc[first]], (first - offsets[doc[first]]).astype(np.int32), count.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "span", "doc_id", "start", "windows"])
+                columns = [values[first].astype(np.int64), span.astype(np.int64), docs[row + doc[first]], (first - offsets[doc[first]]).astype(np.int32), count.astype(np.int32), (anchor - first).astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "span", "doc_id", "start", "windows", "lead"])
 
     return cut
 
@@ -159,7 +160,7 @@ def _equal_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated = doc > doc[np.flatnonzero(new_span)][np.cumsum(new_span) - 1]
         spans = np.add.reduceat(new_span, np.flatnonzero(new_anchor), dtype=np.int64)[np.cumsum(new_anchor) - 1]
         keep = repeated | (spans > 1)
-        out = rows.select(["anchor", "doc_id", "start", "windows"]).append_column("repeated", pa.array(repeated)).filter(pa.array(keep))
+        out = rows.select(["anchor", "doc_id", "start", "windows", "lead"]).append_column("repeated", pa.array(repeated)).filter(pa.array(keep))
         yield from out.combine_chunks().to_batches()
 
 
@@ -169,10 +170,10 @@ def _texts_of(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
             rows = []
             for doc, text, spans in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "spans")), strict=True):
                 data = text.encode()
-                rows += [(s["anchor"], doc, s["start"], s["windows"], data[s["start"] : s["start"] + s["windows"] + size - 1]) for s in spans]
+                rows += [(s["anchor"], doc, s["start"], s["windows"], s["lead"], data[s["start"] : s["start"] + s["windows"] + size - 1]) for s in spans]
             if rows:
-                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["anchor", "doc_id", "start", "windows", "part"])
+                types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["anchor", "doc_id", "start", "windows", "lead", "part"])
 
     return take
 
@@ -182,20 +183,27 @@ def _equal_windows(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_anchors(batches, 4000):
-            anchor, doc, start, windows = (rows[c].to_numpy() for c in ("anchor", "doc_id", "start", "windows"))
+            anchor, doc, start, windows, lead = (rows[c].to_numpy() for c in ("anchor", "doc_id", "start", "windows", "lead"))
             data = np.frombuffer(b"".join(rows["part"].to_pylist()), np.uint8)
             lengths = windows.astype(np.int64) + size - 1
             row = np.repeat(np.arange(len(doc)), windows)
             within = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             starts = (np.cumsum(lengths) - lengths)[row] + within
-            group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]]))[row]
-            order = suffix_order(data, PrefixHashes(data), starts, group, size)
-            views = np.lib.stride_tricks.sliding_window_view(data, size)[starts[order]]
-            new = np.ones(len(order), bool)
-            new[1:] = (views[1:] != views[:-1]).any(1) | (group[order[1:]] != group[order[:-1]])
-            earliest = np.minimum.reduceat(doc[row[order]], np.flatnonzero(new))
-            gone = np.zeros(len(order), bool)
-            gone[order] = doc[row[order]] > earliest[np.cumsum(new) - 1]
+            # Equal windows hold their anchor at the same place.
+            group = np.cumsum(np.concatenate([[0], anchor[1:] != anchor[:-1]]))[row] * size + lead[row] - within
+            hashes = PrefixHashes(data)
+            whole = mix(hashes.part(starts, size) + mix(group.astype(np.uint64)))
+            _, which, seen = np.unique(whole, return_inverse=True, return_counts=True)
+            gone = np.zeros(len(row), bool)
+            many = np.flatnonzero(seen[which] > 1)  # a window whose hash is alone equals no other
+            if len(many):
+                many = many[np.argsort(group[many], kind="stable")]
+                many = many[suffix_order(data, hashes, starts[many], group[many], size)]
+                views = np.lib.stride_tricks.sliding_window_view(data, size)[starts[many]]
+                new = np.ones(len(many), bool)
+                new[1:] = (views[1:] != views[:-1]).any(1) | (group[many[1:]] != group[many[:-1]])
+                earliest = np.minimum.reduceat(doc[row[many]], np.flatnonzero(new))
+                gone[many] = doc[row[many]] > earliest[np.cumsum(new) - 1]
             first = gone.copy()
             first[1:] &= ~gone[:-1] | (row[1:] != row[:-1])
             first = np.flatnonzero(first)
@@ -235,12 +243,12 @@ def without_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     unique; a row without an id is compared with nothing and kept whole.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    cut = texts.where("doc_id is not null").mapInArrow(_spans(size), "anchor long, span long, doc_id long, start int, windows int")
+    cut = texts.where("doc_id is not null").mapInArrow(_spans(size), "anchor long, span long, doc_id long, start int, windows int, lead int")
     sorted_spans = cut.repartition("anchor").sortWithinPartitions("anchor", "span", "doc_id")
-    found = stored(sorted_spans.mapInArrow(_equal_spans, "anchor long, doc_id long, start int, windows int, repeated boolean"), "equal-spans")
+    found = stored(sorted_spans.mapInArrow(_equal_spans, "anchor long, doc_id long, start int, windows int, lead int, repeated boolean"), "equal-spans")
 
-    open_spans = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("spans"))
-    parts = texts.join(open_spans, "doc_id").mapInArrow(_texts_of(size), "anchor long, doc_id long, start int, windows int, part binary")
+    open_spans = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "lead")).alias("spans"))
+    parts = texts.join(open_spans, "doc_id").mapInArrow(_texts_of(size), "anchor long, doc_id long, start int, windows int, lead int, part binary")
     windows = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_equal_windows(size), "doc_id long, start int, windows int")
 
     gone = found.where("repeated").select("doc_id", "start", "windows").unionByName(windows)
