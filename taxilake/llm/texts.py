@@ -1,7 +1,7 @@
 """Vectorised work on the bytes of many texts at once: words, hashes, shingles.
 
 Functions here take Arrow string columns inside Spark tasks. Texts are handled
-in slices of a few megabytes, so memory follows the slice (or the one longest
+in slices of about a megabyte, so memory follows the slice (or the one longest
 text), never the batch. A NULL text counts as empty.
 """
 
@@ -12,14 +12,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: Bytes that separate words: space and the control characters tab to return.
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, *range(9, 14)]] = False
 
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+#: Each byte with A to Z taken as a to z.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 _BYTE_CODES = np.random.default_rng(20240101).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -76,7 +77,7 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.full(int(lengths.max()), _BASE)
     powers[0] = 1
-    terms = _BYTE_CODES[_LOWER[data[place + np.repeat(starts, lengths)]]] * np.cumprod(powers)[place]
+    terms = _BYTE_CODES[LOWER[data[place + np.repeat(starts, lengths)]]] * np.cumprod(powers)[place]
     return mix(np.add.reduceat(terms, first) + lengths.astype(np.uint64))
 
 

@@ -8,7 +8,9 @@ Arrow dictionary, and only new pieces go to the tokenizer.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +20,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from taxilake.llm.texts import text_slices
+from taxilake.llm.texts import LOWER, text_slices
 
 #: Pieces that a task remembers; beyond this it starts afresh.
 REMEMBERED = 400_000
@@ -70,34 +72,43 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.folds_case = self.tokenizer.normalizer is not None
-        self.to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        # The names by which such models know the bytes of a blank and of accented letters.
+        names = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.byte_names = {c: names.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0x80, 0x250))}
         self.known: dict[str, list[int]] = {}
 
     def _piece(self, piece: str) -> list[int]:
+        """The ids of one piece. A single run of plain letters needs no splitting, so it goes straight to the model."""
         word = piece[1:] if piece[:1] == " " else piece
         if self.folds_case:
-            piece = word = word.lower() if word.isalpha() else ""
-        if word.isalpha() and max(word) < "ɐ":  # one run of plain letters needs no splitting
-            text = piece.replace(" ", "Ġ") if piece.isascii() else self.to_bytes.pre_tokenize_str(piece)[0][0]
-            return [t.id for t in self.model.tokenize(text)]
+            piece = word = word.lower()
+        if word.isalpha():
+            if word.isascii():
+                return [t.id for t in self.model.tokenize(piece if piece is word else "Ġ" + word)]
+            if max(word) < "ɐ":
+                return [t.id for t in self.model.tokenize(piece.translate(self.byte_names))]
         return []
 
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, token ids, offsets of each text's ids) for runs of rows; NULL counts as empty."""
-        for row, data, offsets in text_slices(column, 8 << 20):
+        for row, data, offsets in text_slices(column, 4 << 20):
+            if self.folds_case:
+                data = LOWER[data]
             cuts = piece_cuts(data, offsets)
             pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
             pieces = pieces.dictionary_encode()
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            found = []
+            found, known = [], self.known
+            gc.disable()  # a search for cycles among millions of small lists finds none
             for piece in pieces.dictionary.to_pylist():
-                ids = self.known.get(piece)
+                ids = known.get(piece)
                 if ids is None:
-                    ids = self.known[piece] = self._piece(piece) or self.tokenizer.encode(piece, add_special_tokens=False).ids
+                    ids = known[piece] = self._piece(piece) or self.tokenizer.encode(piece, add_special_tokens=False).ids
                 found.append(ids)
-            sizes = np.array([len(x) for x in found], np.int64)
-            flat = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
+            gc.enable()
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
             which = pieces.indices.to_numpy()
             counts = sizes[which]
             ends = np.concatenate([[0], np.cumsum(counts)])
