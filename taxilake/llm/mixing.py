@@ -170,7 +170,8 @@ def mixture(
     shards = max(1, -(-sum(s["slots"] for s in sources) // shard_blocks))
     slots = spark.range(shards).mapInArrow(_slots(sources, block, shards, seed), "shard long, slot long, source_no long, block long, words long")
     words = F.least(F.col("words") - F.col("at"), F.col("size") - F.col("first_word"), F.lit(block) - F.col("at"))
-    pieces = slots.join(blocks, ["source_no", "block"]).select("shard", "slot", "row", "doc_id", "doc_key", "first_word", words.alias("words")).where("words > 0")
+    # Spark cannot see how many slots a shard makes, and must not take them for a small table.
+    pieces = slots.hint("merge").join(blocks, ["source_no", "block"]).select("shard", "slot", "row", "doc_id", "doc_key", "first_word", words.alias("words")).where("words > 0")
     return placed.select("row", "doc_id", "size", "source_size", "target"), pieces
 
 
