@@ -183,19 +183,25 @@ def taken_words(docs: DataFrame, **options) -> DataFrame:
 
 
 def _cut(names: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Replaces each text by its words from ``first_word`` on, ``words`` of them, with the blanks between."""
+    """One row per piece, listed in the last column: its words, with the blanks between, in place of the text."""
+    other = [i for i, n in enumerate(names) if n not in ("text", "n_chars")]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            first_word, words = batch.column("first_word").to_pylist(), batch.column("words").to_pylist()
-            for row, data, offsets in text_slices(batch.column("text")):
+            counts = batch.columns[-1].value_lengths().to_numpy()
+            pieces = batch.columns[-1].flatten()
+            first_word, words = pieces.field("first_word").to_numpy(), pieces.field("words").to_numpy()
+            piece = 0
+            for row, data, offsets in text_slices(batch.columns[names.index("text")]):
                 starts, ends, first = word_spans(data, offsets)
-                for k in range(len(offsets) - 1):
-                    a = first[k] + first_word[row + k]
-                    texts.append(data[starts[a] : ends[a + words[row + k] - 1]].tobytes().decode())
-            columns = {**dict(zip(batch.schema.names, batch.columns, strict=True)), "text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
-            yield pa.RecordBatch.from_arrays([columns[n] for n in names], names)
+                own = np.repeat(np.arange(len(offsets) - 1), counts[row : row + len(offsets) - 1])
+                begin = first[own] + first_word[piece : piece + len(own)]
+                end = begin + words[piece : piece + len(own)] - 1
+                piece += len(own)
+                texts = [data[a:b].tobytes().decode() for a, b in zip(starts[begin], ends[end], strict=True)]
+                columns = {names[i]: batch.columns[i].take(pa.array(row + own)) for i in other}
+                columns |= {"text": pa.array(texts, pa.string()), "n_chars": pa.array([len(t) for t in texts], pa.int64())}
+                yield pa.RecordBatch.from_arrays([columns[n] for n in names], names)
 
     return cut
 
@@ -206,6 +212,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     ``docs`` has at least doc_id, text, source and n_chars.
     """
     _, pieces = mixture(docs, **options)
-    texts = docs.withColumn("doc_key", _key()).dropDuplicates(["doc_key"])
-    joined = texts.join(pieces.select("doc_key", "first_word", "words"), "doc_key").select(*docs.columns, "first_word", "words")
+    # A text travels once with the list of its pieces, not once for each.
+    taken = pieces.groupBy("row", "doc_key").agg(F.collect_list(F.struct("first_word", "words")).alias("pieces"))
+    texts = docs.select(_key().alias("doc_key"), F.struct("*").alias("doc")).dropDuplicates(["doc_key"])
+    joined = texts.join(taken, "doc_key").select("doc.*", "pieces").toDF(*map(str, range(len(docs.columns) + 1)))  # names may clash
     return joined.mapInArrow(_cut(docs.columns), docs.withColumn("n_chars", F.col("n_chars").cast("long")).schema)
