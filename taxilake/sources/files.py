@@ -1,4 +1,4 @@
-"""Readers of monthly trip files: typed, inferred and sampled CSV, Parquet,
+"""Readers of monthly trip files: typed and inferred CSV, Parquet,
 seeds, and month ranges of a service's files."""
 
 from __future__ import annotations
@@ -70,25 +70,27 @@ def scan_csv_inferred(spark: SparkSession, paths: Sequence[str] | str, infer: bo
     return spark.read.csv(_as_list(paths), header=True, inferSchema=infer)
 
 
-def infer_csv_schema(spark: SparkSession, path: str, sample_folder: str, n: int = 1000) -> T.StructType:
-    """Types inferred from the header and first ``n`` rows of the CSV file ``path``.
+def infer_csv_schema(spark: SparkSession, paths: Sequence[str] | str) -> T.StructType:
+    """Per column the first type that fits every filled field of all files.
 
-    The sample lines are written as a small text file under ``sample_folder``
-    so inference runs on Spark's CSV reader without reading the whole file.
+    In order: ``bigint``, ``double``, ``timestamp_ntz`` (``yyyy-MM-dd HH:mm:ss``),
+    ``string``; a column without any value is ``string``. One pass over the files
+    decides for all columns, so a late value widens a type and never breaks the read.
     """
-    spark.read.text(path).limit(n + 1).coalesce(1).write.mode("overwrite").text(sample_folder)
-    return spark.read.csv(sample_folder, header=True, inferSchema=True).schema
-
-
-def scan_csv_sampled(spark: SparkSession, paths: Sequence[str] | str, sample_folder: str,
-                     n: int = 1000) -> tuple[DataFrame, str]:
-    """Infers types from the first ``n`` rows of the first file, then reads every
-    file with that schema. Returns the frame and the schema as DDL text."""
-    paths = _as_list(paths)
-    schema = infer_csv_schema(spark, paths[0], sample_folder, n)
-    df = scan_csv_typed(spark, paths, schema)
+    text = scan_csv_inferred(spark, paths, infer=False)
+    names, text = text.columns, text.toDF(*(f"_c{i}" for i in range(len(text.columns))))
+    kinds = [(T.LongType(), r"^[+-]?[0-9]+$"), (T.DoubleType(), r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
+             (T.TimestampNTZType(), r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")]
+    fits = [F.every(F.when(F.col(c).isNotNull(), F.col(c).rlike(form) & F.col(c).try_cast(kind).isNotNull())) for c in text.columns for kind, form in kinds]
+    found = iter(text.agg(*fits).first())
+    return T.StructType([T.StructField(n, next((kind for kind, fit in [(k, next(found)) for k, _ in kinds] if fit), T.StringType())) for n in names])
+
+
+def scan_csv_by_content(spark: SparkSession, paths: Sequence[str] | str) -> tuple[DataFrame, str]:
+    """Reads every file with the types that fit all of them. Returns the frame and the schema as DDL text."""
+    schema = infer_csv_schema(spark, paths)
     ddl = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in schema.fields)
-    return df, ddl
+    return scan_csv_typed(spark, paths, schema), ddl
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str] | str) -> DataFrame:
