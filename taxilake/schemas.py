@@ -162,6 +162,15 @@ GREEN_WAREHOUSE = _fields(
     "congestion_surcharge decimal(38,9)"
 )
 
+# Columns kept when monthly files of both street-hail services are stacked. The
+# last one exists only in files of 2025 and later.
+STACKED_MONTHS = _fields(
+    "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+    "lpep_pickup_datetime bigint, lpep_dropoff_datetime bigint, PULocationID bigint, "
+    "DOLocationID bigint, passenger_count double, payment_type bigint, fare_amount double, "
+    "trip_type bigint, airport_fee double, cbd_congestion_fee double"
+)
+
 # Bike rides inside the zipped monthly exports, as typed after parsing.
 BIKE_RIDES = _fields(
     "ride_id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, "

@@ -4,6 +4,7 @@ seeds, and month ranges of a service's files."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.relational import conform_schema, select_columns, union_by_name
+
 log = logging.getLogger(__name__)
 
 
@@ -167,3 +170,37 @@ def scan_month_range(sources: Mapping[str, DataFrame], start: dt.date, end: dt.d
     """Per service, the rows of every monthly file the range ``[start, end]`` touches."""
     months = months_touched(start, end)
     return {svc: rows_of_month_files(df, svc, months, file_col, on_missing) for svc, df in sources.items()}
+
+
+def scan_month_folder(spark: SparkSession, folder: str, services: Sequence[str], start: dt.date, end: dt.date,
+                      columns: T.StructType, optional: Sequence[str] = (), tag_col: str = "taxi_type") -> DataFrame:
+    """The monthly Parquet files of ``services`` in ``folder``, stacked and tagged with their service.
+
+    The range ``[start, end]`` names the files; a missing one is skipped with a
+    warning, an unreadable one is an error. Columns are matched by name without
+    regard to case and cast to the types of ``columns``. One that a file lacks is
+    NULL there, one that no file has is left out. If no file exists, the result is
+    empty and has all of ``columns`` but the ``optional`` ones. Files with equal
+    columns are read in one scan.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = {s.getPath().getName() for s in fs.listStatus(path)} if fs.exists(path) else set()
+    alike: dict[tuple[str, str], list[str]] = {}
+    for service in services:
+        for year, month in months_touched(start, end):
+            name = f"{month_file_prefix(service, year, month)}.parquet"
+            if name in held:
+                file = f"{folder.rstrip('/')}/{name}"
+                alike.setdefault((service, scan_parquet(spark, file).schema.json()), []).append(file)
+            else:
+                log.warning("no file %s; skipped", name)
+    if not alike:
+        kept = [f for f in columns.fields if f.name not in optional]
+        return spark.createDataFrame([], T.StructType([T.StructField(tag_col, T.StringType()), *kept]))
+    frames = []
+    for (service, schema), files in alike.items():
+        rows = spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*files)
+        rows = conform_schema(select_columns(rows, columns.names, skip_absent=True), columns, add_missing=False)
+        frames.append(rows.withColumn(tag_col, F.lit(service)))
+    return select_columns(union_by_name(frames), [tag_col, *columns.names], skip_absent=True)

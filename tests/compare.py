@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["yellow_trips", "green_trips", "fhv_trips", "hvfhv_trips", "taxi_zones",
-          "payment_types", "product_docs", "ride_archives"]
+          "payment_types", "product_docs", "ride_archives", "players"]
 
 
 def duck_rows(sf_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
