@@ -101,7 +101,11 @@ def suffix_order(data: np.ndarray, hashes: PrefixHashes, starts: np.ndarray, gro
 
 
 def _spans(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per span of windows with one anchor: the anchor's hash, the span's, its document, first window and their number."""
+    """Per span of windows with one anchor: the anchor's hash, the span's, its document and its place.
+
+    A place holds the first window, the number of windows and the anchor's distance
+    from the first in one number, which halves what a row costs besides its hashes.
+    """
     reach = size - ANCHOR + 1
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,8 +131,9 @@ def _spans(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Record
                 count = np.add.reduceat(inside, first, dtype=np.int64)
                 anchor = at[first]
                 span = mix(hashes.part(first, count + size - 1) + (anchor - first).astype(np.uint64) * np.uint64(_BASE) + count.astype(np.uint64))
-                columns = [values[first].astype(np.int64), span.astype(np.int64), docs[row + doc[first]], (first - offsets[doc[first]]).astype(np.int32), count.astype(np.int32), (anchor - first).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "span", "doc_id", "start", "windows", "lead"])
+                place = (first - offsets[doc[first]]).astype(np.int64) << 32 | count << 16 | (anchor - first)
+                columns = [values[first].astype(np.int64), span.astype(np.int64), docs[row + doc[first]], place]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "span", "doc_id", "place"])
 
     return cut
 
@@ -153,15 +158,16 @@ def _whole_anchors(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa
 def _equal_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Marks spans that an earlier document holds, and keeps those whose anchor has others; rows arrive sorted."""
     for rows in _whole_anchors(batches, 1):
-        anchor, span, doc = (rows[c].to_numpy() for c in ("anchor", "span", "doc_id"))
+        anchor, span, doc, place = (rows[c].to_numpy() for c in ("anchor", "span", "doc_id", "place"))
         new_anchor, new_span = np.ones(len(doc), bool), np.ones(len(doc), bool)
         new_anchor[1:] = anchor[1:] != anchor[:-1]
         new_span[1:] = new_anchor[1:] | (span[1:] != span[:-1])
         repeated = doc > doc[np.flatnonzero(new_span)][np.cumsum(new_span) - 1]
         spans = np.add.reduceat(new_span, np.flatnonzero(new_anchor), dtype=np.int64)[np.cumsum(new_anchor) - 1]
-        keep = repeated | (spans > 1)
-        out = rows.select(["anchor", "doc_id", "start", "windows", "lead"]).append_column("repeated", pa.array(repeated)).filter(pa.array(keep))
-        yield from out.combine_chunks().to_batches()
+        keep = np.flatnonzero(repeated | (spans > 1))
+        place = place[keep]
+        columns = [anchor[keep], doc[keep], *(c.astype(np.int32) for c in (place >> 32, place >> 16 & 0xFFFF, place & 0xFFFF)), repeated[keep]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "doc_id", "start", "windows", "lead", "repeated"])
 
 
 def _texts_of(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -169,8 +175,8 @@ def _texts_of(size: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Rec
         for batch in batches:
             rows = []
             for doc, text, spans in zip(*(batch.column(k).to_pylist() for k in ("doc_id", "text", "spans")), strict=True):
-                data = text.encode()
-                rows += [(s["anchor"], doc, s["start"], s["windows"], s["lead"], data[s["start"] : s["start"] + s["windows"] + size - 1]) for s in spans]
+                data = text.encode() if spans else b""
+                rows += [(s["anchor"], doc, s["start"], s["windows"], s["lead"], data[s["start"] : s["start"] + s["windows"] + size - 1]) for s in spans or []]
             if rows:
                 types = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], ["anchor", "doc_id", "start", "windows", "lead", "part"])
@@ -243,12 +249,13 @@ def without_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     unique; a row without an id is compared with nothing and kept whole.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    cut = texts.where("doc_id is not null").mapInArrow(_spans(size), "anchor long, span long, doc_id long, start int, windows int, lead int")
+    cut = texts.where("doc_id is not null").mapInArrow(_spans(size), "anchor long, span long, doc_id long, place long")
     sorted_spans = cut.repartition("anchor").sortWithinPartitions("anchor", "span", "doc_id")
     found = stored(sorted_spans.mapInArrow(_equal_spans, "anchor long, doc_id long, start int, windows int, lead int, repeated boolean"), "equal-spans")
 
     open_spans = found.where("not repeated").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "windows", "lead")).alias("spans"))
-    parts = texts.join(open_spans, "doc_id").mapInArrow(_texts_of(size), "anchor long, doc_id long, start int, windows int, lead int, part binary")
+    # A left join here as below, so that both read one shuffle of the texts.
+    parts = texts.join(open_spans, "doc_id", "left").mapInArrow(_texts_of(size), "anchor long, doc_id long, start int, windows int, lead int, part binary")
     windows = parts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_equal_windows(size), "doc_id long, start int, windows int")
 
     gone = found.where("repeated").select("doc_id", "start", "windows").unionByName(windows)
