@@ -23,6 +23,7 @@ from ..loads.merge import (
     load_time_interval,
     load_truncate,
     merge_upsert,
+    split_by_file,
     work_table,
 )
 from ..loads.partitions import PartitionedTable, dates_between, folder_label, rewrite_partitions, table_name
@@ -136,9 +137,7 @@ def fingerprint_upsert(spark: SparkSession, root: str) -> DataFrame:
     target = work_table(spark, "yellow_current", schema, folder)
     raw = read_table(spark, root, "yellow_trips")
     keyed = raw.select(fingerprint_hex(raw, YELLOW_IDENTITY).alias("unique_row_id"), *raw.columns)
-    files = sorted(r[0] for r in raw.select("source_file").distinct().collect() if r[0] is not None)
-    for name in files:
-        batch = cut_to_one_per_key(keyed.filter(F.col("source_file") == name), "unique_row_id")
+    for _, batch in split_by_file(cut_to_one_per_key(keyed, "source_file", "unique_row_id")):
         merge_upsert(batch, target, "unique_row_id", "tpep_pickup_datetime", key_fixes_partition=True)
     return _data_columns(target, spark)
 

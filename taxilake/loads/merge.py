@@ -128,16 +128,32 @@ def load_monthly_file(batch: DataFrame, filename: str, load: TripLoad, target: P
     merge_insert_new(load.stamp(staged, filename), target, load)
 
 
+def split_by_file(rows: DataFrame, file_col: str = "source_file") -> list[tuple[str, DataFrame]]:
+    """Each monthly file's rows, in name order, from one pass over ``rows``.
+
+    The rows are stored once, filed by their source file, so a load of many
+    files reads each row twice instead of scanning everything per file. Rows
+    without a file name are left out. Only the file names reach the driver.
+    """
+    spark = rows.sparkSession
+    path = f"{run_folder(spark, 'rows_by_file')}/rows"
+    filed = rows.withColumn("__file", F.col(file_col)).where(F.col(file_col).isNotNull())
+    filed.hint("rebalance", "__file").write.partitionBy("__file").parquet(path)
+    stored = spark.read.schema(filed.schema).parquet(path)
+    names = sorted(r[0] for r in stored.select("__file").distinct().collect())
+    return [(name, stored.where(F.col("__file") == name).drop("__file")) for name in names]
+
+
 def load_files_in_order(raw: DataFrame, load: TripLoad, target: PartitionedTable, staging_path: str,
                         file_col: str = "source_file") -> list[str]:
     """Loads each monthly file of ``raw`` in ascending name order; returns the names.
 
-    Only the distinct file names (one per month) reach the driver.
+    The table is read once for all files.
     """
-    files = sorted(r[0] for r in raw.select(file_col).distinct().collect() if r[0] is not None)
-    for name in files:
-        load_monthly_file(raw.filter(F.col(file_col) == name), name, load, target, staging_path)
-    return files
+    files = split_by_file(raw, file_col)
+    for name, rows in files:
+        load_monthly_file(rows, name, load, target, staging_path)
+    return [name for name, _ in files]
 
 
 def first_file_rows(stamped: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
@@ -255,10 +271,10 @@ def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
     rewrite_partitions(target, spark, affected, new_rows, may_empty=not key_fixes_partition)
 
 
-def cut_to_one_per_key(batch: DataFrame, key: str) -> DataFrame:
+def cut_to_one_per_key(batch: DataFrame, *key: str) -> DataFrame:
     """One row per key: the least row when its other columns are compared in
     table order, ascending, NULLs last."""
-    return dedup_by_key(batch, [key])
+    return dedup_by_key(batch, list(key))
 
 
 def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: str | None = None,

@@ -3,9 +3,9 @@
 Plain Parquet has no ``DELETE`` or ``MERGE``, so loads that remove rows
 (interval replace, delete-insert, upsert) rebuild only the partitions they
 touch: the new contents of those partitions are computed from the current
-table and the batch, staged in a fresh folder (a path cannot be overwritten
-while it is read), and written back with a dynamic partition overwrite, which
-replaces exactly the partitions that receive rows. A touched partition left
+table and the batch and written once with a dynamic partition overwrite. It
+replaces exactly the partitions that receive rows, and only when all of them
+are written, so it may read the table it writes. A touched partition left
 without rows is cleared with a static ``INSERT OVERWRITE ... PARTITION`` of
 no rows. The rest of the table is neither read nor written. One writer at a
 time is assumed, as for any scheduled load.
@@ -18,11 +18,11 @@ import hashlib
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..workspace import run_folder, shared_root
+from ..workspace import shared_root
 
 WORK_SCHEMA = "taxilake_work"
 
@@ -177,16 +177,15 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
         raise ValueError(f"{table.name} is bucketed and append-only")
     current = table.read_partitions(spark, affected)
     held = set(partition_values(current, table.partition_col)) if may_empty else set()
-    staged_path = f"{run_folder(spark, 'staged_partitions')}/rows"
-    result = new_rows(current).select(*table.full_schema.names)
-    (result.hint("rebalance", table.partition_col).write.mode("overwrite")
-        .partitionBy(table.partition_col).parquet(staged_path))
-    staged = spark.read.schema(table.full_schema).parquet(staged_path)
-    (staged.hint("rebalance", table.partition_col).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(table.partition_col).parquet(table.path))
-    if not may_empty:
+    col = F.col(table.partition_col)
+    written = Observation()
+    result = new_rows(current).select(*table.full_schema.names).hint("rebalance", table.partition_col)
+    (result.observe(written, F.collect_set(col).alias("values"), F.count_if(col.isNull()).alias("nulls"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(table.partition_col).parquet(table.path))
+    if not held:
         return
-    kept = set(partition_values(staged, table.partition_col))
+    kept = set(written.get["values"]) | ({None} if written.get["nulls"] else set())
     emptied = [v for v in affected if v not in kept and v in held]
     if emptied:
         empty = spark.createDataFrame([], table.schema)
