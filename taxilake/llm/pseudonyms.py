@@ -19,13 +19,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-_FINDER = re.compile(
-    r"""(?P<mail>(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
-    |(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-    |(?<!\w)(?P<day>\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\w)
-    |(?<!\w)(?P<number>\+?\(?\d(?:[\x20().-]{0,2}\d){6,18})(?!\w)""",
-    re.ASCII | re.VERBOSE,
-)
+#: Digits of phone numbers after the country codes where all have equally many.
+_NATIONAL = {8: "45|47|65|852", 9: "31|33|34|41|48|61|351|420", 10: "1|7|44|90|91", 11: "86"}
+_PHONES = [
+    *(rf"\+(?:{codes})(?:[ .-]?\(0\))?(?:[ .-]{{0,2}}\(?\d\)?){{{digits}}}" for digits, codes in _NATIONAL.items()),
+    rf"\+(?!(?:{'|'.join(_NATIONAL.values())}))[2-9]\d{{1,2}}(?:[ ./-]?\(?\d{{2,11}}\)?){{1,5}}",
+    r"(?:1[ .-])?\(\d{3}\)[ ]?\d{3}[ .-]\d{4}",
+    r"(?:1[.-])?\d{3}([.-])\d{3}\1\d{4}",
+    r"0[1-9]([ .-])\d\d(?:\1\d\d){3}",
+    r"\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,4}",
+]
+#: Cards are written without gaps or in the groups that are printed on them.
+_CARDS = [r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}", r"\d{13,19}"]
+#: Kinds and formats in the order in which they are tried at one place. Each ends with its value.
+_FORMATS = [
+    (kind, re.compile(pattern, re.ASCII))
+    for kind, pattern in (
+        ("mail", r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+        ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"),
+        ("day", r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\w)"),
+        *(("card", rf"(?<!\w)(?<!\d\.){x}(?!\w|\.\d)") for x in _CARDS),
+        *(("phone", rf"(?<!\w)(?<!\d\.){x}(?!\w|\.\d)") for x in _PHONES),
+    )
+]
+#: Where a value may begin.
+_START = re.compile(r"(?<![\w.%+-])(?=[\w.%+-]+@)|(?<!\w)(?=[+(]{0,2}\d)", re.ASCII)
 #: Texts without this hold nothing to replace.
 _LIKELY = r"@|[0-9][0-9 ().+/-]{4,}[0-9]"
 _FIRST, _LAST = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
@@ -65,6 +83,10 @@ def _number(text: str, key: bytes) -> str:
     return re.sub(r"\d", lambda _: next(rest), text)
 
 
+def _card(text: str, key: bytes) -> str | None:
+    return _number(text, key) if is_card(re.sub(r"\D", "", text)) else None
+
+
 def _mail(text: str, key: bytes) -> str:
     """Letters and digits before the @ change to others of their kind; accented letters become plain ones."""
     name, _, host = text.partition("@")
@@ -103,26 +125,34 @@ def _day(text: str, key: bytes) -> str | None:
     return None
 
 
-_CHANGE = {"mail": _mail, "address": _address, "day": _day, "number": _number}
+_CHANGE = {"mail": _mail, "address": _address, "day": _day, "card": _card, "phone": _number}
 
 
 def pseudonymized(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with every validated value replaced, and how many of each kind were."""
     counts = dict.fromkeys(KINDS, 0)
-
-    def change(match: re.Match) -> str:
-        new = _CHANGE[match.lastgroup](match[0], key)
-        if new is None:
-            return match[0]
-        counts[match.lastgroup] += 1
-        return new
-
-    return _FINDER.sub(change, text), counts
+    pieces, done, start = [], 0, _START.search(text)
+    while start:
+        at = start.start()
+        end = at + 1
+        for kind, pattern in _FORMATS:
+            match = pattern.match(text, at)
+            if kind == "card" and match and text[at] not in "3456" and (later := pattern.match(text, at + 5)) and later[0][0] in "3456" and _card(later[0], key):
+                continue  # four digits before a card, such as a year, can make another valid number with its first groups
+            new = _CHANGE[kind](match[0], key) if match else None
+            if new is not None:
+                counts[kind if kind in counts else "number"] += 1
+                pieces += [text[done:at], new]
+                done = end = match.end()
+                break
+        start = _START.search(text, end)
+    return "".join([*pieces, text[done:]]), counts
 
 
 def hide_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """All columns of ``docs`` with pseudonyms in ``text``, and n_mail, n_address, n_day and n_number.
 
+    Numbers are cards with a right check digit, and phone numbers in a known format.
     Columns of these names are replaced. NULL texts stay NULL. ``key`` is secret and
     at most 64 bytes long.
     """

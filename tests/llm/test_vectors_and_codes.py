@@ -125,3 +125,17 @@ def test_pseudonyms_keep_format_and_links(spark):
     rows = {r.doc_id: r for r in hide_personal_data(df, KEY).collect()}
     assert rows[1].text == text and rows[2].text is None and rows[4].text == "plain 12" and rows[1].n_day == 1
     assert hide_personal_data(df.limit(0), KEY).agg(F.count("*")).first()[0] == 0
+
+
+def test_only_cards_and_phone_numbers_are_replaced():
+    # Made-up numbers; the card is a well-known test value.
+    for text in ("1999-2003", "2010 2011 2012", "3.14159265", "3.1415926535897931", "4111 1111 1111 1112", "order 1234567890123456", "1000000 of 2500000"):
+        assert pseudonymized(text, KEY) == (text, {"mail": 0, "address": 0, "day": 0, "number": 0})
+    card = pseudonymized("4111 1111 1111 1111", KEY)[0]
+    for text in ("{} 12 items", "2010 {}", "{} {}", "{}, 123", "7 {} 4000"):
+        assert pseudonymized(text.replace("{}", "4111 1111 1111 1111"), KEY)[0] == text.replace("{}", card)
+    for phone in ("+1 (017) 555-7713", "(017) 555-7713", "017-555-7713", "+44 20 7946 0958", "+33 1 99 00 12 34", "01 99 00 12 34", "+49 30 23125000", "030 23125000", "+34912345678"):
+        new, counts = pseudonymized(phone, KEY)
+        assert new != phone and counts["number"] == 1
+        assert pseudonymized(f"call {phone}, now", KEY)[0] == f"call {new}, now"
+    assert pseudonymized("+1 (017) 555-7713 12 items", KEY)[0] == pseudonymized("+1 (017) 555-7713", KEY)[0] + " 12 items"
