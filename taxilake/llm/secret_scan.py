@@ -1,6 +1,7 @@
 """Secrets in text: three fixed patterns, and a small convolutional network for what they miss.
 
-The network looks at the characters of a candidate and of its surroundings. It is
+The network looks at the characters of a candidate and of its surroundings, at a
+long one in overlapping windows, as a key may follow a name or path. It is
 trained on labelled findings; its threshold is the highest that still finds the
 wanted share of held-out secrets.
 """
@@ -12,6 +13,7 @@ import random
 import re
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,8 @@ _RUN = r"[A-Za-z0-9+/_=-]{16}"
 
 BEFORE, INSIDE, AFTER = 24, 40, 8
 WINDOW = BEFORE + INSIDE + AFTER
+#: Characters from one window of a long candidate to the next, and the fewest that its last window holds.
+STEP, LEAST = 4, 16
 _SETS = [string.ascii_lowercase[6:], string.ascii_uppercase[6:], "abcdef", "ABCDEF", string.digits, "_", "-", "=", ":", "\"'`", "/+", " \t", "\n\r", ".,;!?", "@#$%&*"]
 
 
@@ -42,6 +46,11 @@ def _codes(text: str, start: int, end: int) -> np.ndarray:
     return np.array([table.get(c, 0) for part in parts for c in part], np.int64)
 
 
+def _windows(start: int, end: int) -> range:
+    """Where the windows over a candidate begin; together they show all its characters."""
+    return range(start, end - LEAST + 1 if end - start > INSIDE else start + 1, STEP)
+
+
 class CharacterNetwork:
     """Filters over five characters, their strongest answers inside and around the candidate, and one output."""
 
@@ -139,7 +148,13 @@ def example_findings(count: int = 4000, seed: int = 23) -> list[tuple[str, int,
             )().ljust(16, "x")
             before = draw.choice([" ", "\n", " (", f" {word()} ", f" {word()}: ", " id="])
         start = " ".join(word() for _ in range(5)) + before
-        out.append((f"{start}{value} {word()} {word()}", len(start), len(start) + len(value), secret))
+        at = len(start)
+        if i % 8 > 3:  # within a long run: after a name or path, from a few characters before the value on
+            mark, shape = draw.choice([("_", str.upper), ("_", str), ("-", str), ("/", str), ("/", str.title)])
+            parts = [shape(word()) for _ in range(draw.randint(3, 9))]
+            start += mark.join(parts) + draw.choice(["=", mark])
+            at = max(at, len(start) - draw.randint(0, STEP)) if secret else draw.randint(at, len(start))
+        out.append((f"{start}{value} {word()} {word()}", at, len(start) + len(value), secret))
     return out
 
 
@@ -176,10 +191,11 @@ def _scan(network: CharacterNetwork) -> Callable[[Iterable[pa.RecordBatch]], Ite
                 base = _text(found)
                 covered = [(a, b) for a, _, b in found]
                 loose = [m.span() for m in CANDIDATE.finditer(text) if all(m.end() <= a or b <= m.start() for a, b in covered)]
-                for k in range(0, len(loose), 1024):
-                    part = loose[k : k + 1024]
-                    sure = network.probability(np.stack([_codes(text, a, b) for a, b in part])) >= network.threshold
-                    found += [(a, len(PATTERNS), b) for (a, b), s in zip(part, sure, strict=True) if s]
+                windows, sure = ((a, b, at) for a, b in loose for at in _windows(a, b)), set()
+                while part := list(islice(windows, 1024)):
+                    likely_secret = network.probability(np.stack([_codes(text, at, b) for _, b, at in part])) >= network.threshold
+                    sure |= {(a, len(PATTERNS), b) for (a, b, _), s in zip(part, likely_secret, strict=True) if s}
+                found += sure
                 for _, kind, _ in found:
                     counts[kind, i] += 1
                 hashes[i], spans[i] = hashlib.sha256(base.encode()).hexdigest(), _text(sorted(found))
