@@ -65,6 +65,8 @@ class CharacterNetwork:
             "shift": np.zeros(1),
         }
         self.scale, self.offset, self.threshold = 1.0, 0.0, 0.5
+        #: Share of secrets among the held-out findings that reach the threshold.
+        self.precision = 1.0
 
     def _forward(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         w = self.weights
@@ -112,8 +114,10 @@ class CharacterNetwork:
             error = 1 / (1 + np.exp(-np.clip(self.scale * score + self.offset, -30, 30))) - y
             self.scale -= 0.05 * float((error * score).mean())
             self.offset -= 0.05 * float(error.mean())
-        found = np.sort(self.probability(codes[held])[y == 1])
-        self.threshold = max(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 1.0
+        sure = self.probability(codes[held])
+        found = np.sort(sure[y == 1])
+        self.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 1.0
+        self.precision = float(y[sure >= self.threshold].mean()) if len(found) else 1.0
         return self
 
     def probability(self, codes: np.ndarray) -> np.ndarray:
