@@ -64,14 +64,16 @@ def piece_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes texts with one of the tokenizers library's byte-pair files, given as its JSON text.
 
-    Names of special tokens within a text are ordinary text.
+    As with the library's defaults, the name of an added token within a text is
+    that one token. The few texts that hold such names are encoded whole.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.folds_case = self.tokenizer.normalizer is not None
+        names = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = [(name.lower() if self.folds_case else name).encode() for name in names]
         # The names by which such models know the bytes of a blank and of accented letters.
         names = ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_names = {c: names.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0x80, 0x250))}
@@ -89,11 +91,28 @@ class Encoder:
                 return [t.id for t in self.model.tokenize(piece.translate(self.byte_names))]
         return []
 
+    def _with_added(self, raw: np.ndarray, data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and their offsets, with texts that may hold names of added tokens encoded whole."""
+        held, found = data.tobytes(), set()
+        for name in self.added:
+            at = held.find(name)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, "right")) - 1
+                found.add(text)
+                at = held.find(name, int(offsets[text + 1]))
+        if not found:
+            return ids, ends
+        parts, sizes, done = [], np.diff(ends), 0
+        for text in sorted(found):
+            whole = self.tokenizer.encode(raw[offsets[text] : offsets[text + 1]].tobytes().decode(), add_special_tokens=False).ids
+            parts += [ids[done : ends[text]], np.array(whole, np.uint32)]
+            sizes[text], done = len(whole), ends[text + 1]
+        return np.concatenate([*parts, ids[done:]]), np.concatenate([[0], np.cumsum(sizes)])
+
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, token ids, offsets of each text's ids) for runs of rows; NULL counts as empty."""
-        for row, data, offsets in text_slices(column, 4 << 20):
-            if self.folds_case:
-                data = LOWER[data]
+        for row, raw, offsets in text_slices(column, 4 << 20):
+            data = LOWER[raw] if self.folds_case else raw
             cuts = piece_cuts(data, offsets)
             pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
             pieces = pieces.dictionary_encode()
@@ -113,7 +132,7 @@ class Encoder:
             counts = sizes[which]
             ends = np.concatenate([[0], np.cumsum(counts)])
             ids = flat[np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], counts) + np.arange(ends[-1])]
-            yield row, ids, ends[np.searchsorted(cuts, offsets)]
+            yield row, *self._with_added(raw, data, offsets, ids, ends[np.searchsorted(cuts, offsets)])
 
 
 def tokenizer_spec(spark: SparkSession, path: str) -> Broadcast:

@@ -39,7 +39,7 @@ def test_nearest_equals_all_pairs(spark):
     assert nearest(df.limit(0), df).collect() == nearest(df, df.limit(0)).collect() == []
 
 
-ODD = ["", None, "don't 'll we'll \n\n x", "été élevé    naïve…", "<|endoftext|> 123 4²", "word " * 3000, "\x00\x1c\t "]
+ODD = ["", None, "don't 'll we'll \n\n x", "été élevé    naïve…", "<|endoftext|> 123 4²", "a <|endoftext|><|startoftext|>B <|ENDOFTEXT|>", "<|endof", "text|>", "word " * 3000, "\x00\x1c\t "]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -47,7 +47,6 @@ def test_pieces_encode_like_whole_texts(name, prose):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], name)) as f:
         spec = f.read()
     whole = Tokenizer.from_str(spec)
-    whole.encode_special_tokens = True
     texts = [*ODD, *(prose(i, 60) for i in range(30)), "A.b,C! 'x' \"Y\"\n Z"]
     for row, ids, ends in Encoder(spec).encode(pa.array(texts)):
         for k in range(len(ends) - 1):
@@ -57,7 +56,6 @@ def test_pieces_encode_like_whole_texts(name, prose):
 def test_token_files_round_trip(spark, prose, tmp_path, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     texts = {7 * i: t for i, t in enumerate([*ODD, *(prose(i, 200) for i in range(40))])}
     df = spark.createDataFrame([(i, t, 3) for i, t in texts.items()], "doc_id long, text string, start int").repartition(3)
     token_files.write_tokens(df, str(tmp_path / "a"), path)
