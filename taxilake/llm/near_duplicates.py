@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -109,8 +110,14 @@ def _verify(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iter
         yield pa.RecordBatch.from_arrays([pa.array(ids[out]), pa.array(ids[group[out]])], ["a", "b"])
 
 
+def bands_for(percent: int, band_size: int, missed: float = 1e-5) -> int:
+    """Bands with which a pair of this similarity shares none with probability ``missed`` at most."""
+    apart = 1 - (percent / 100) ** band_size
+    return max(1, math.ceil(math.log(missed) / math.log(apart))) if apart > 0 else 1
+
+
 def near_duplicates(
-    docs: DataFrame, words: int = 5, percent: int = 80, bands: int = 20, band_size: int = 5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, words: int = 5, percent: int = 80, bands: int | None = None, band_size: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -120,8 +127,9 @@ def near_duplicates(
     A to Z lower-cased. A text without words (NULL, empty, blank) is linked with
     nothing; one of fewer than ``words`` words is a single shingle. A row without
     an id belongs to no group and is kept. With the default bands a pair at
-    85 % similarity is missed once in 100,000.
+    ``percent`` similarity is missed once in 100,000.
     """
+    bands = bands or bands_for(percent, band_size)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     sketches = stored(texts.mapInArrow(lambda b: _sketch(b, words, bands, band_size), schema), "sketches")

@@ -68,3 +68,9 @@ def test_signature_estimates_similarity():
         base = draw.integers(0, 2**63, 3 * n, dtype=np.uint64)
         share = np.mean([np.mean(superminhash(base[: 2 * n] + np.uint64(k), 100) == superminhash(base[n:] + np.uint64(k), 100)) for k in range(60)])
         assert abs(share - 1 / 3) < 0.03
+
+
+def test_bands_follow_the_similarity():
+    assert module.bands_for(85, 5) == 20 and module.bands_for(100, 5) == 1
+    for percent in (70, 80, 85, 95):
+        assert (1 - (percent / 100) ** 5) ** module.bands_for(percent, 5) <= 1e-5
