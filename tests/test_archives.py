@@ -9,8 +9,7 @@ import os
 import zipfile
 
 import pytest
-from compare import assert_same_rows, duck_rows
-from conftest import data_root
+from compare import assert_same_rows, data_root, duck_rows
 
 from taxilake.jobs import documents
 from taxilake.sources.archives import extract_zip_csv

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from conftest import data_root
+from compare import data_root
 
 from taxilake.jobs import demand, marts
 

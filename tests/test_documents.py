@@ -8,8 +8,7 @@ import os
 from collections import defaultdict
 
 import pytest
-from compare import assert_same_rows, duck_rows
-from conftest import data_root
+from compare import assert_same_rows, data_root, duck_rows
 
 from taxilake.jobs import documents
 

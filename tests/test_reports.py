@@ -6,8 +6,7 @@ import os
 from collections import Counter
 
 import pytest
-from compare import duck_rows
-from conftest import data_root
+from compare import data_root, duck_rows
 
 from taxilake.jobs import reports
 

@@ -6,7 +6,7 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
-from conftest import data_root
+from compare import data_root
 
 from taxilake.jobs import rides
 from taxilake.schemas import BIKE_RIDES
