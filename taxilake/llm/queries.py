@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.llm.exact_copies import exact_copies
 from taxilake.llm.fingerprints import edit_fingerprints
 from taxilake.llm.mixing import taken_words
 from taxilake.llm.near_duplicates import near_duplicates
@@ -81,3 +82,9 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document an earlier one already holds in strings of 50 bytes, and what is left."""
     return without_repeated_passages(_table(spark, folder, "documents")).drop("kept_text")
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts that are equal but for blanks, and which of them stays."""
+    # As a pattern, the path may name one file or a folder of files to the stream.
+    return exact_copies(spark, f"{folder}/documents.parque[t]", run_folder(spark, "exact-copies"))
