@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.exact_copies import exact_copies
 from taxilake.llm.fingerprints import edit_fingerprints
+from taxilake.llm.manifest import leaf_digest, manifest, verified
 from taxilake.llm.mixing import taken_words
 from taxilake.llm.near_duplicates import near_duplicates
 from taxilake.llm.neighbours import nearest
@@ -88,3 +90,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of texts that are equal but for blanks, and which of them stays."""
     # As a pattern, the path may name one file or a folder of files to the stream.
     return exact_copies(spark, f"{folder}/documents.parque[t]", run_folder(spark, "exact-copies"))
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """A manifest of all documents, and whether it shows that every fifth text was put in lower case."""
+    docs = _table(spark, folder, "documents")
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    claim = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf_digest(changed)).otherwise(F.col("leaf"))
+    leaves = docs.withColumn("leaf", leaf_digest()).select("doc_id", "source", "leaf", claim.alias("claim"))
+    return verified(manifest(leaves), "claim")
