@@ -20,6 +20,7 @@ from taxilake.llm.pseudonyms import hide_personal_data
 from taxilake.llm.repeated_passages import without_repeated_passages
 from taxilake.llm.secret_scan import find_secrets
 from taxilake.llm.token_files import read_tokens, write_tokens
+from taxilake.llm.whitening import whitened, whole_numbers
 from taxilake.workspace import run_folder
 
 
@@ -99,3 +100,9 @@ def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
     claim = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, leaf_digest(changed)).otherwise(F.col("leaf"))
     leaves = docs.withColumn("leaf", leaf_digest()).select("doc_id", "source", "leaf", claim.alias("claim"))
     return verified(manifest(leaves), "claim")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their 16 leading components, in steps of 1/64 and with variance 1."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", whole_numbers("embedding", scale=64, shift=1_000_000))
+    return whitened(vectors, components=16).withColumn("deviation", F.col("deviation").cast("long"))
