@@ -2,15 +2,13 @@
 
 from .codes import decode_mapping, decode_payment_type
 from .fingerprints import fingerprint_binary, fingerprint_hex, fingerprint_text, surrogate_key
-from .numbers import decimal_text_to_double, round_to_integer, strict_integer, to_money, whole_number_text
+from .numbers import decimal_text_to_double, round_to_integer, strict_integer, whole_number_text
 from .text import canonical_text, column_text
 from .times import (
     date_parts,
     duration_hours,
     epoch_seconds,
     int_divide,
-    micros_to_timestamp,
-    month_start,
     nanos_to_timestamp,
     to_naive_timestamp,
 )
@@ -18,7 +16,6 @@ from .times import (
 __all__ = [
     "canonical_text", "column_text", "date_parts", "decimal_text_to_double", "decode_mapping",
     "decode_payment_type", "duration_hours", "epoch_seconds", "fingerprint_binary",
-    "fingerprint_hex", "fingerprint_text", "int_divide", "micros_to_timestamp", "month_start",
-    "nanos_to_timestamp", "round_to_integer", "strict_integer", "surrogate_key", "to_money",
+    "fingerprint_hex", "fingerprint_text", "int_divide", "nanos_to_timestamp", "round_to_integer", "strict_integer", "surrogate_key",
     "to_naive_timestamp", "whole_number_text",
 ]

@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(38,9)"
 
+# A decimal number as text: digits with an optional point, sign and exponent, between blanks.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def to_money(col: Column | str) -> Column:
-    """An amount or distance as ``decimal(38,9)``."""
-    return _c(col).cast(MONEY)
-
-
 def round_to_integer(col: Column | str, dtype: str = "bigint") -> Column:
     """A number, or numeric text such as ``1.0``, rounded half away from zero to an integer."""
     return F.round(_c(col).cast(MONEY), 0).cast(dtype)
@@ -38,5 +36,5 @@ def whole_number_text(col: Column | str) -> Column:
 
 
 def decimal_text_to_double(col: Column | str) -> Column:
-    """Text that reads as a decimal number, as a double; any other text gives NULL."""
-    return _c(col).try_cast(MONEY).try_cast("double")
+    """Text that reads as a decimal number, as the nearest double; any other text gives NULL."""
+    return F.when(_c(col).rlike(DECIMAL_TEXT), _c(col).try_cast("double"))

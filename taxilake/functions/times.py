@@ -36,11 +36,6 @@ def int_divide(col: Column | str, divisor: int) -> Column:
     return (_c(col).cast("decimal(38,0)") / F.lit(divisor)).cast("bigint")
 
 
-def micros_to_timestamp(col: Column | str) -> Column:
-    """Epoch microseconds of the wall clock to ``timestamp_ntz``."""
-    return F.timestamp_add("MICROSECOND", _c(col), epoch())
-
-
 def to_naive_timestamp(col: Column | str) -> Column:
     """Parses ``yyyy-MM-dd HH:mm:ss`` or ISO text with an offset to ``timestamp_ntz``.
 
@@ -63,16 +58,11 @@ def duration_hours(start: Column | str, end: Column | str) -> Column:
 
 
 def date_parts(col: Column | str) -> dict[str, Column]:
-    """Date, year, month and ``yyyy-MM`` label of a timestamp."""
+    """Date, year, month and ``yyyy-MM`` label of a wall-clock timestamp."""
     c = _c(col)
     return {
         "date": F.to_date(c),
         "year": F.year(c).cast("int"),
         "month": F.month(c).cast("int"),
-        "label": F.date_format(c, "yyyy-MM"),
+        "label": F.substring(c.cast("string"), 1, 7),
     }
-
-
-def month_start(col: Column | str) -> Column:
-    """First instant of the timestamp's calendar month, as ``timestamp_ntz``."""
-    return F.trunc(F.to_date(_c(col)), "month").cast("timestamp_ntz")

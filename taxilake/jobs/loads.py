@@ -26,7 +26,7 @@ from ..loads.merge import (
     split_by_file,
     work_table,
 )
-from ..loads.partitions import PartitionedTable, dates_between, folder_label, rewrite_partitions, table_name
+from ..loads.partitions import PartitionedTable, dates_between, folder_label, managed_path, rewrite_partitions, table_name
 from ..operators.quality import Check, assert_passed, check_suite
 from ..operators.relational import dedup_by_key, filter_time_window, join_lookup_left
 from ..schemas import (
@@ -38,6 +38,7 @@ from ..schemas import (
     YELLOW_TARGET,
     YELLOW_WAREHOUSE,
 )
+from ..sinks.tables import materialize_table
 from ..sources.files import months_touched, rows_of_month_files
 from ..workspace import input_bytes, run_folder
 from .common import read_table
@@ -196,7 +197,7 @@ def stage_trip_window(rows: DataFrame, payments: DataFrame, start: dt.datetime,
 def _staged_window_table(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime,
                          folder: str) -> PartitionedTable:
     rows = window_rows(read_table(spark, root, "yellow_trips"), read_table(spark, root, "green_trips"))
-    staged = stage_trip_window(rows, read_table(spark, root, "payment_types"), start, end)
+    staged = materialize_table(stage_trip_window(rows, read_table(spark, root, "payment_types"), start, end), f"{folder}/batch")
     assert_passed(check_suite(staged, [Check("not_null", "tpep_pickup_datetime")]))
     target = PartitionedTable(table_name(f"staged_trips_{folder_label(folder)}"), f"{folder}/staged",
                               staged.schema, PICKUP_DATE)
@@ -224,11 +225,12 @@ def daily_payment_report(spark: SparkSession, root: str, start: dt.datetime = RU
               .agg(F.count(F.lit(1)).cast("bigint").alias("trip_count"),
                    F.sum("fare_amount").cast("double").alias("total_fare"),
                    F.avg("fare_amount").cast("double").alias("avg_fare")))
+    report = materialize_table(report, f"{folder}/report_batch")
     assert_passed(check_suite(report, [Check("non_negative", "trip_count"),
                                        Check("unique", ("trip_date", "taxi_type", "payment_type"))]))
     schema = T.StructType([f for f in report.schema.fields if f.name != "trip_date"])
-    target = PartitionedTable(table_name(f"trips_report_{folder_label(folder)}"), f"{folder}/report",
-                              schema, "trip_date")
+    name = table_name(f"trips_report_{folder_label(folder)}")
+    target = PartitionedTable(name, managed_path(spark, name), schema, "trip_date")
     target.create_if_absent(spark)
     days = dates_between(start, end)
     rewrite_partitions(target, spark, days, lambda current: report.select(*target.full_schema.names))

@@ -28,6 +28,7 @@ from .partitions import (
     PartitionedTable,
     dates_between,
     folder_label,
+    managed_path,
     partition_values,
     rewrite_partitions,
     table_name,
@@ -293,5 +294,6 @@ def work_table(spark: SparkSession, label: str, schema: T.StructType, folder: st
     if bucket_key:
         width = int(spark.conf.get("spark.sql.shuffle.partitions"))
         buckets = bucket_count(spark, expected_bytes) if expected_bytes is not None else width
-    return PartitionedTable(table_name(f"{label}_{suffix}"), f"{folder}/table", schema, col, granularity,
-                            bucket_key, buckets)
+    name = table_name(f"{label}_{suffix}")
+    path = f"{folder}/table" if bucket_key else managed_path(spark, name)
+    return PartitionedTable(name, path, schema, col, granularity, bucket_key, buckets)

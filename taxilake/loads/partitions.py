@@ -6,8 +6,8 @@ touch: the new contents of those partitions are computed from the current
 table and the batch and written once with a dynamic partition overwrite. It
 replaces exactly the partitions that receive rows, and only when all of them
 are written, so it may read the table it writes. A touched partition left
-without rows is cleared with a static ``INSERT OVERWRITE ... PARTITION`` of
-no rows. The rest of the table is neither read nor written. One writer at a
+without rows is dropped, with its folder, from a table that the catalog manages
+(one at ``managed_path``), and cleared elsewhere. The rest of the table is neither read nor written. One writer at a
 time is assumed, as for any scheduled load.
 """
 
@@ -64,17 +64,14 @@ class PartitionedTable:
         """
         if spark.catalog.tableExists(self.name):
             return
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{WORK_SCHEMA}` "
-                  f"LOCATION '{shared_root(spark)}/taxilake/catalog'")
-        clustered = ""
-        if self.bucket_key:
-            clustered = f" CLUSTERED BY (`{self.bucket_key}`) INTO {self.buckets} BUCKETS"
-        else:
-            (spark.createDataFrame([], self.full_schema).write.mode("append")
-                .partitionBy(self.partition_col).parquet(self.path))
+        own = self.path == managed_path(spark, self.name)
+        clustered = f" CLUSTERED BY (`{self.bucket_key}`) INTO {self.buckets} BUCKETS" if self.bucket_key else ""
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.full_schema.fields)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
-                  f"PARTITIONED BY (`{self.partition_col}`){clustered} LOCATION '{self.path}'")
+                  f"PARTITIONED BY (`{self.partition_col}`){clustered}" + ("" if own else f" LOCATION '{self.path}'"))
+        if not self.bucket_key:
+            (spark.createDataFrame([], self.full_schema).write.mode("append")
+                .partitionBy(self.partition_col).parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows, data columns then the partition column."""
@@ -139,6 +136,12 @@ def table_name(label: str) -> str:
     return f"{WORK_SCHEMA}.{label}"
 
 
+def managed_path(spark: SparkSession, name: str) -> str:
+    """The folder of the table ``name`` of the work schema if the catalog manages it."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{WORK_SCHEMA}` LOCATION '{shared_root(spark)}/taxilake/catalog'")
+    return f"{spark.catalog.getDatabase(WORK_SCHEMA).locationUri}/{name.split('.')[-1].lower()}"
+
+
 def partition_values(df: DataFrame, col: str) -> list:
     """Distinct values of a date column; bounded by the number of calendar days."""
     return sorted((r[0] for r in df.select(col).distinct().collect()),
@@ -188,10 +191,19 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
     kept = set(written.get["values"]) | ({None} if written.get["nulls"] else set())
     emptied = [v for v in affected if v not in kept and v in held]
     if emptied:
-        empty = spark.createDataFrame([], table.schema)
-        empty.createOrReplaceTempView("taxilake_no_rows")
-        cols = ", ".join(f"`{c}`" for c in table.schema.names)
-        for value in emptied:
-            text = "NULL" if value is None else f"DATE'{value.isoformat()}'"
-            spark.sql(f"INSERT OVERWRITE TABLE {table.name} PARTITION (`{table.partition_col}` = {text}) "
-                      f"SELECT {cols} FROM taxilake_no_rows")
+        _drop_rows(table, spark, emptied)
+
+
+def _drop_rows(table: PartitionedTable, spark: SparkSession, values: list) -> None:
+    """Removes whole partitions: with their folders if the catalog manages the table."""
+    managed = spark.catalog.getTable(table.name).tableType == "MANAGED"
+    spark.createDataFrame([], table.schema).createOrReplaceTempView("taxilake_no_rows")
+    cols = ", ".join(f"`{c}`" for c in table.schema.names)
+    for value in values:
+        text = "NULL" if value is None else f"DATE'{value.isoformat()}'"
+        partition = f"PARTITION (`{table.partition_col}` = {text})"
+        if managed:  # writers go by path, so the catalog may not know the partition yet
+            spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS {partition}")
+            spark.sql(f"ALTER TABLE {table.name} DROP {partition}")
+        else:
+            spark.sql(f"INSERT OVERWRITE TABLE {table.name} {partition} SELECT {cols} FROM taxilake_no_rows")

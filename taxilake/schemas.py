@@ -185,6 +185,12 @@ PRODUCT_RECORDS = _fields(
     "category string"
 )
 
+# The current record of each product, with the document it came in.
+PRODUCT_CATALOG = _fields(
+    "id bigint, title string, brand string, price double, category string, doc_id bigint, "
+    "position int, received_at timestamp_ntz, received_date date"
+)
+
 # The seven fields of the row-store trip fingerprint, yellow and green.
 YELLOW_IDENTITY = [
     "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime",

@@ -11,8 +11,11 @@ yield no records.
 from __future__ import annotations
 
 import json
+import sys
+from collections import Counter
 from collections.abc import Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,30 +23,78 @@ from ..functions.numbers import decimal_text_to_double
 
 ABSENT = "N/A"
 
+# Bodies are parsed in Python workers; executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class _Number(str):
+    """A number's text as written."""
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"not JSON: {constant}")
+
+
+def _clean(text: str) -> str:
+    """The text with each half of a broken surrogate pair, which UTF-8 cannot hold, replaced by U+FFFD."""
+    return text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
+def _elements(body: str | None, field: str) -> list | None:
+    """The elements of the array ``field``; None if the body is not valid JSON or has no such array."""
+    try:
+        doc = json.loads(body or "", parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    found = doc.get(field) if isinstance(doc, dict) else None
+    return found if isinstance(found, list) else None
+
 
 def explode_records(docs: DataFrame, field: str = "products", id_col: str = "doc_id",
-                    body_col: str = "body") -> DataFrame:
+                    body_col: str = "body", keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of the array ``field`` of each JSON body.
 
-    Columns: the document id, ``position`` (0-based) and ``record``, the
-    element as a map from key to value text.
+    Columns: the document id, further document columns to ``keep``, ``position``
+    (0-based) and ``record``, the element as a map from key to value text. Of a
+    repeated key the last value counts. A body nested deeper than the parser
+    goes (thousands of levels) counts as not valid.
     """
 
     def text(value: object) -> str | None:
-        return value if value is None or isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+        if value is None:
+            return None
+        return _clean(value) if isinstance(value, str) else _clean(json.dumps(value, ensure_ascii=False))
 
     def records(body: str | None) -> list | None:
         try:
-            doc = json.loads(body or "", parse_int=str, parse_float=str)
-        except ValueError:
-            return None
-        found = doc.get(field) if isinstance(doc, dict) else None
-        if not isinstance(found, list):
+            return [{_clean(k): text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in _elements(body, field) or []]
+        except RecursionError:  # nested values become text again, which goes less deep than reading them
             return None
-        return [{k: text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in found]
 
     parse = F.udf(records, "array<map<string,string>>", useArrow=True)
-    return docs.select(F.col(id_col), F.posexplode(parse(F.col(body_col))).alias("position", "record"))
+    return docs.select(F.col(id_col), *keep, F.posexplode(parse(F.col(body_col))).alias("position", "record"))
+
+
+def record_key_types(docs: DataFrame, field: str = "products", body_col: str = "body", keep: Sequence[str] = ()) -> DataFrame:
+    """Which keys the records in each JSON body have, with the JSON type of their values.
+
+    One row per document, ``key_name`` and ``value_type`` (string, number, boolean,
+    null, array or object); ``records`` counts the document's records that have the key with such
+    a value. Keys inside nested values are not listed.
+    """
+
+    def name(value: object) -> str:
+        for kind, label in ((type(None), "null"), (bool, "boolean"), (_Number, "number"), (str, "string"), (list, "array")):
+            if isinstance(value, kind):
+                return label
+        return "object"
+
+    def types(body: str | None) -> list:
+        found = Counter((_clean(k), name(v)) for r in _elements(body, field) or [] if isinstance(r, dict) for k, v in r.items())
+        return [(*pair, n) for pair, n in found.items()]
+
+    parse = F.udf(types, "array<struct<key_name:string,value_type:string,records:bigint>>", useArrow=True)
+    return docs.select(*keep, F.inline(parse(F.col(body_col))))
 
 
 def scan_json_records(spark: SparkSession, paths: Sequence[str] | str, field: str = "products") -> DataFrame:
@@ -57,7 +108,7 @@ def record_value(key: str, record: str = "record") -> Column:
     return F.col(record).getItem(key)
 
 
-def product_columns(records: DataFrame, id_col: str = "doc_id") -> DataFrame:
+def product_columns(records: DataFrame, id_col: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
     """Typed product records: id, title, brand (text as written), price and category.
 
     A price given as a quoted decimal reads as that number; other text gives
@@ -71,6 +122,7 @@ def product_columns(records: DataFrame, id_col: str = "doc_id") -> DataFrame:
         record_value("brand").alias("brand"),
         decimal_text_to_double(record_value("price")).alias("price"),
         record_value("category").alias("category"),
+        *keep,
     )
 
 
@@ -92,7 +144,10 @@ def avg_price_by_group(projected: DataFrame, group_col: str = "brand", price_col
                        name: str = "avg_price", scale: int = 2) -> DataFrame:
     """Mean of the prices that read as decimals per exact group text, rounded
     half away from zero on the exact decimal values; highest first, NULL last.
+    A group with a price beyond 12 decimals or 15 digits is averaged in doubles.
     """
-    price = F.col(price_col).try_cast("decimal(38,9)")
-    agg = projected.groupBy(group_col).agg(F.round(F.avg(price), scale).cast("double").alias(name))
-    return agg.orderBy(F.col(name).desc_nulls_last())
+    number = decimal_text_to_double(price_col)
+    exact = F.when(number.isNotNull(), F.col(price_col).try_cast("decimal(38,12)"))
+    fits = F.every(F.coalesce((exact.cast("double") == number) & (F.abs(number) < 1e15), number.isNull()))
+    mean = F.when(fits, F.round(F.try_avg(exact), scale).cast("double")).otherwise(F.round(F.avg(number), scale))
+    return projected.groupBy(group_col).agg(mean.alias(name)).orderBy(F.col(name).desc_nulls_last())
