@@ -86,8 +86,11 @@ def ingest_new_files(spark: SparkSession, landing: str, declared: T.StructType,
     def apply(batch: DataFrame, batch_id: int) -> None:
         named = validated_cast(batch, T.StructType(declared.fields + [T.StructField("filename", T.StringType())]),
                                "landing file")
-        stamped = load.stamp(load.conform(named), F.col("filename"))
-        merge_insert_new(stamped, target, load, first_file_only=True)
+        stamped = load.stamp(load.conform(named), F.col("filename")).persist()
+        try:
+            merge_insert_new(stamped, target, load, first_file_only=True)
+        finally:
+            stamped.unpersist()
 
     run_available(text, apply, checkpoint)
 
