@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import decode_mapping
-from ..functions.times import duration_hours, nanos_to_timestamp, wall_clock
+from ..functions.times import date_parts, duration_hours, nanos_to_timestamp, wall_clock
 from ..operators.relational import (
     bottom_k,
     count_by,
@@ -111,8 +111,8 @@ def fhv_base_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
     staged = staging.stage_fhv(read_table(spark, root, "fhv_trips"))
     return (staged.groupBy(
                 F.col("dispatching_base_num"),
-                F.year("pickup_datetime").cast("int").alias("pickup_year"),
-                F.month("pickup_datetime").cast("int").alias("pickup_month"))
+                date_parts("pickup_datetime")["year"].alias("pickup_year"),
+                date_parts("pickup_datetime")["month"].alias("pickup_month"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("trips"),
                  F.count("pickup_location_id").cast("bigint").alias("with_pickup_zone"),
                  F.count_if(F.col("sr_flag") == 1).cast("bigint").alias("shared_rides")))

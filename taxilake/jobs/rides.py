@@ -31,3 +31,18 @@ def bike_station_daily_flows(spark: SparkSession, root: str) -> DataFrame:
     return days.select(
         "station_id", "flow_date", F.min("station_name").over(Window.partitionBy("station_id")).alias("station_name"),
         "departures", "arrivals", (F.col("arrivals") - F.col("departures")).alias("net_bikes"))
+
+
+def bike_rider_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Rides, their share, round trips and median minutes of each kind of rider per weekday and hour of start.
+
+    A ride that several exports repeat counts once. Rides without a start time form a group of
+    their own, and rides that lack a time are left out of the median.
+    """
+    rides = extract_zip_csv(read_table(spark, root, "ride_archives")).select(*BIKE_RIDES.names).distinct()
+    minutes = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / F.lit(60e6)
+    groups = rides.groupBy("member_casual", (F.weekday("started_at") + 1).alias("weekday"), F.hour("started_at").alias("start_hour")).agg(
+        F.count("*").alias("rides"), F.count_if(F.col("start_station_id") == F.col("end_station_id")).alias("round_trips"),
+        F.median(minutes).alias("median_minutes"))
+    share = F.col("rides") / F.sum("rides").over(Window.partitionBy("member_casual"))
+    return groups.select("member_casual", "weekday", "start_hour", "rides", share.alias("ride_share"), "round_trips", "median_minutes")

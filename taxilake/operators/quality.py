@@ -8,7 +8,7 @@ its own. Only ``not_null`` counts NULL as a violation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,6 +97,46 @@ def check_unique(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
         F.col("violations"), (F.col("violations") == 0).alias("passed"))
 
 
+def _key_groups(df: DataFrame, keys: Sequence[Sequence[str]], *aggs: Column) -> tuple[DataFrame, list[int]]:
+    """``aggs`` per value of each key, for all keys in one pass over ``df``.
+
+    Returns the groups, tagged ``key_id``, and the id of each key.
+    """
+    cols = list(dict.fromkeys(c for key in keys for c in key))
+    ids = [sum(1 << i for i, c in enumerate(reversed(cols)) if c not in key) for key in keys]
+    sets = {i: list(key) for i, key in zip(ids, keys, strict=True)}
+    return df.groupingSets(list(sets.values()), *cols).agg(F.grouping_id().alias("key_id"), *aggs), ids
+
+
+def check_unique_keys(df: DataFrame, keys: Sequence[str | Sequence[str]]) -> DataFrame:
+    """``check_unique`` of several keys, reading the table once."""
+    keys = [[k] if isinstance(k, str) else list(k) for k in keys]
+    groups, ids = _key_groups(df, keys, F.count(F.lit(1)).alias("n"))
+    wide = groups.agg(*(F.count_if((F.col("key_id") == i) & (F.col("n") > 1)).alias(f"v{k}") for k, i in enumerate(ids)))
+    rows = [F.struct(F.lit("unique").alias("check_name"), F.lit(",".join(key)).alias("column_name"), F.col(f"v{k}").alias("violations"))
+            for k, key in enumerate(keys)]
+    return wide.select(F.inline(F.array(*rows))).withColumn("passed", F.col("violations") == 0)
+
+
+def compare_keys(df: DataFrame, keys: Mapping[str, Sequence[str]], ignore: Sequence[str] = ()) -> DataFrame:
+    """What each of several keys would make of ``df``, in one pass.
+
+    One row per key: ``name``, ``rows``, ``distinct_keys``, ``repeated_keys`` (values that
+    several rows hold) and ``conflicting_keys`` (values whose rows differ in a column outside
+    ``ignore``). NULLs compare equal. Equal rows are counted together first.
+    """
+    whole = df.groupBy(*(c for c in df.columns if c not in ignore)).agg(F.count(F.lit(1)).alias("copies"))
+    groups, ids = _key_groups(whole, list(keys.values()), F.sum("copies").alias("n"), F.count(F.lit(1)).alias("versions"))
+
+    def counted(i: int, name: str) -> Column:
+        own = F.col("key_id") == i
+        return F.struct(
+            F.lit(name).alias("name"), F.coalesce(F.sum(F.when(own, F.col("n"))), F.lit(0)).alias("rows"), F.count_if(own).alias("distinct_keys"),
+            F.count_if(own & (F.col("n") > 1)).alias("repeated_keys"), F.count_if(own & (F.col("versions") > 1)).alias("conflicting_keys"))
+
+    return groups.agg(F.array(*(counted(i, name) for i, name in zip(ids, keys, strict=True))).alias("found")).select(F.inline("found"))
+
+
 def check_custom(df: DataFrame, name: str, query: str, expected, view: str = "t") -> DataFrame:
     """Compares a scalar query over ``df`` with an expected value, as written.
 
@@ -117,12 +157,12 @@ def check_custom(df: DataFrame, name: str, query: str, expected, view: str = "t"
 
 
 def check_suite(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Runs all of a table's checks: row checks in one pass, then each uniqueness check."""
+    """Runs all of a table's checks: row checks in one pass, and uniqueness checks in another."""
     rows = [c for c in checks if c.kind != "unique"]
     uniques = [c for c in checks if c.kind == "unique"]
     out = row_checks(df, rows) if rows else None
-    for u in uniques:
-        part = check_unique(df, u.column)
+    if uniques:
+        part = check_unique(df, uniques[0].column) if len(uniques) == 1 else check_unique_keys(df, [u.column for u in uniques])
         out = part if out is None else out.unionByName(part)
     if out is None:
         return _report(df.sparkSession, [])

@@ -232,13 +232,16 @@ def max_value(df: DataFrame, expr: Column, name: str = "max_value") -> DataFrame
 # ---------------------------------------------------------------- first row
 
 
-def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None) -> DataFrame:
+def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] | None = None,
+                 rarely_repeated: bool = False) -> DataFrame:
     """Keeps one whole row per key; NULL keys compare equal.
 
     The survivor is the least row under ``order_by``, by default all other
     columns in frame order, ascending, NULLs last, so the choice does not
     depend on input order or partitioning. Spark turns ``row_number() = 1``
-    into a group limit that also runs before the shuffle.
+    into a group limit that also runs before the shuffle. Where keys are
+    ``rarely_repeated``, that limit would sort all rows to drop next to none, so the
+    first row is found as the one that none precedes, with a single sort.
     """
     if order_by is None:
         order_by = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
@@ -248,6 +251,8 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column |
         order_by = [F.lit(1)]
     w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order_by)
     rn = "__row_in_key"
+    if rarely_repeated:
+        return df.withColumn(rn, F.lag(F.lit(1)).over(w)).filter(F.col(rn).isNull()).drop(rn)
     return df.withColumn(rn, F.row_number().over(w)).filter(F.col(rn) == 1).drop(rn)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import BIKE_RIDES
+from .files import validated_cast
 
 CHUNK_ROWS = 100_000
 
@@ -88,8 +89,8 @@ def extract_zip_csv(archives: DataFrame, schema: T.StructType = BIKE_RIDES, name
         + [T.StructField(f.name, T.StringType()) for f in schema.fields])
     rows = archives.select(name_col, payload_col).mapInPandas(
         _unzip_batches(schema.names, name_col, payload_col), text_schema)
-    return rows.select("archive_name", "member_name",
-                       *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    names = ["archive_name", "member_name"]
+    return validated_cast(rows, T.StructType([T.StructField(n, T.StringType()) for n in names] + schema.fields), "archive")
 
 
 def scan_zip_csv(spark: SparkSession, paths: Sequence[str] | str, schema: T.StructType = BIKE_RIDES) -> DataFrame:

@@ -38,3 +38,21 @@ def test_demand_and_travel_times(spark, tables):
         own = times[r.pickup_locationid, r.dropoff_locationid]
         assert (r.trips, r.pickup_zone, r.dropoff_zone) == (len(own), zones.get(r.pickup_locationid), zones.get(r.dropoff_locationid))
         assert (r.median_minutes, r.p90_minutes) == pytest.approx(tuple(np.quantile(own, [0.5, 0.9])))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_forecast_is_near_what_happened(spark, tables):
+    folder = os.path.join(data_root(), tables)
+    daily = defaultdict(dict)
+    for r in demand.zone_daily_demand(spark, folder).collect():
+        daily[r.location_id][r.pickup_date] = r.trips
+    cut = dt.date(2024, 12, 1)
+    error = plain = 0.0
+    rows = demand.zone_demand_forecast(spark, folder).collect()
+    assert len(rows) == 31 * len(daily) == len({(r.location_id, r.pickup_date) for r in rows})
+    for r in rows:
+        known = [n for day, n in daily[r.location_id].items() if day < cut]
+        assert r.actual_trips == daily[r.location_id][r.pickup_date] and r.forecast_trips >= 0
+        error += (r.forecast_trips - r.actual_trips) ** 2
+        plain += (sum(known) / len(known) - r.actual_trips) ** 2
+    assert error <= 1.1 * plain
