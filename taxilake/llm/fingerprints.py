@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.llm.texts import mix, text_slices, word_hashes, word_spans
+from taxilake.llm.texts import long_hashes, mix, text_slices, word_hashes, word_spans
 
 #: Lanes modulo 2^64 for equality, and lanes modulo 2^16 for likeness.
 EXACT, SHARED = 8, 192
@@ -28,20 +28,6 @@ RUN = 3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SALT = mix(np.arange(1, EXACT + 1, dtype=np.uint64) * _STEP)
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)) | np.uint64(1)
-
-
-def _paragraphs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash of the bytes of each paragraph."""
-    lengths = ends - starts
-    out = lengths.astype(np.uint64)
-    held = lengths > 0
-    if held.any():
-        first = (np.cumsum(lengths) - lengths)[held]
-        place = np.arange(lengths.sum()) - np.repeat(first, lengths[held])
-        powers = np.cumprod(np.full(int(lengths.max()), _STEP))
-        out[held] += np.add.reduceat(_BYTE[data[place + np.repeat(starts[held], lengths[held])]] * powers[place], first)
-    return mix(out)
 
 
 def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +39,7 @@ def vectors(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = np.sort(np.concatenate([doc_starts, breaks + 1])), np.sort(np.concatenate([doc_ends, breaks]))
         per_doc = 1 + np.searchsorted(breaks, doc_ends) - np.searchsorted(breaks, doc_starts)
         first = np.cumsum(per_doc) - per_doc
-        own = _paragraphs(data, starts, ends)
+        own = long_hashes(data, starts, ends)
         exact[row : row + len(per_doc)] = np.add.reduceat(mix(own[:, None] ^ _SALT), first, axis=0)
 
         word_starts, word_ends, _ = word_spans(data, offsets)

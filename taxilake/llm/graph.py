@@ -9,7 +9,7 @@ from taxilake.llm.storage import stored
 
 
 def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % 1_000_003)).first())
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ from taxilake.llm.texts import mix, shingle_sets
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 
-#: Shingles that one chunk of a large family holds, about.
-CHUNK_SHINGLES = 400_000
+#: Shingles and documents that one chunk of a large family holds, about.
+CHUNK_SHINGLES, CHUNK_DOCS = 400_000, 1000
 
 
 def superminhash(elements: np.ndarray, size: int) -> np.ndarray:
@@ -141,7 +141,8 @@ def near_duplicates(
     families = stored(connected_components(banded.join(shared, ["band", "value"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))), "families")
 
     sized = families.join(banded.where("band = 0"), F.col("node") == F.col("doc_id")).select("doc_id", "component", "n_shingles")
-    chunks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("chunks"))
+    filled = F.greatest(F.sum("n_shingles") / CHUNK_SHINGLES, F.count("*") / CHUNK_DOCS)
+    chunks = sized.groupBy("component").agg(F.ceil(filled).cast("int").alias("chunks"))
     members = sized.join(chunks, "component").select("doc_id", "component", "chunks", F.pmod(F.xxhash64("doc_id"), "chunks").cast("int").alias("own"))
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     tiles = (

@@ -8,12 +8,16 @@ text), never the batch. A NULL text counts as empty.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
+#: Longest word that is hashed as a polynomial.
+PLAIN = 256
+
 #: Bytes that separate words: space and the control characters tab to return.
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, *range(9, 14)]] = False
@@ -68,10 +72,27 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def long_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit BLAKE2 hash per span of bytes."""
+    held = memoryview(np.ascontiguousarray(data))
+    found = b"".join(blake2b(held[a:b], digest_size=8).digest() for a, b in zip(starts.tolist(), ends.tolist(), strict=True))
+    return np.frombuffer(found, "<u8").astype(np.uint64)
+
+
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit polynomial hash per word, with A to Z taken as a to z."""
+    """A 64-bit hash per word, with A to Z taken as a to z.
+
+    Words up to ``PLAIN`` bytes get a polynomial hash. Longer ones could be made to
+    collide whatever its base, and get a cryptographic one.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
+    long = ends - starts > PLAIN
+    if long.any():
+        out = np.zeros(len(starts), np.uint64)
+        out[~long] = word_hashes(data, starts[~long], ends[~long])
+        out[long] = long_hashes(LOWER[data], starts[long], ends[long])
+        return out
     lengths = ends - starts
     first = np.cumsum(lengths) - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)

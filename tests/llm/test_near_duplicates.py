@@ -6,8 +6,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from taxilake.llm import near_duplicates as module
+from taxilake.llm.fingerprints import vectors
 from taxilake.llm.near_duplicates import near_duplicates, superminhash
 
 
@@ -74,3 +76,20 @@ def test_bands_follow_the_similarity():
     assert module.bands_for(85, 5) == 20 and module.bands_for(100, 5) == 1
     for percent in (70, 80, 85, 95):
         assert (1 - (percent / 100) ** 5) ** module.bands_for(percent, 5) <= 1e-5
+
+
+def test_texts_that_fool_polynomial_hashes_stay_apart(spark):
+    """Made-up words of 2,048 letters, each other's complement, which collide under every polynomial modulo 2^64."""
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    rows = [(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word.upper())]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1}
+    prints = vectors(pa.array([text for _, text in rows]))[0]
+    assert (prints[0] != prints[1]).any()
+
+
+def test_many_short_texts_of_one_template(spark):
+    """Made-up notices that differ in their last word share 4 of 6 shingles, so none are linked at 80 %."""
+    rows = [(i, f"the office will stay closed on the day {i // 2}") for i in range(5000)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(5000)}
