@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.llm.storage import stored
@@ -158,8 +158,8 @@ def mixture(
     names = "doc_id long, doc_key long, size long, source_no long, source_size long, target double, local long, part long, row long"
     placed = stored(placed.select("doc_id", "doc_key", "size", "source_no", "source_size", "target").mapInArrow(_positions, names), "word-positions")
     parts = placed.groupBy("source_no", "part").agg(F.sum("size").alias("words"))
-    earlier = parts.alias("a").join(parts.alias("b"), (F.col("a.source_no") == F.col("b.source_no")) & (F.col("b.part") < F.col("a.part")), "left")
-    earlier = earlier.groupBy("a.source_no", "a.part").agg(F.coalesce(F.sum("b.words"), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("source_no").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    earlier = parts.select("source_no", "part", F.coalesce(F.sum("words").over(so_far), F.lit(0)).alias("before"))
     first = F.col("before") + F.col("local")
     blocks = (
         placed.where("size > 0").join(earlier, ["source_no", "part"])

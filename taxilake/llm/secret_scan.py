@@ -176,6 +176,21 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _uncovered(text: str, covered: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where the text holds candidates outside the covered spans, which are in order. What is left of one may be one itself."""
+    parts, first = [], 0
+    for a, b in (m.span() for m in CANDIDATE.finditer(text)):
+        while first < len(covered) and covered[first][1] <= a:
+            first += 1
+        for start, end in covered[first:]:
+            if start >= b:
+                break
+            parts.append((a, start))
+            a = max(a, end)
+        parts.append((a, b))
+    return [(a, b) for a, b in parts if CANDIDATE.fullmatch(text[a:b])]
+
+
 def _text(spans: Iterable[tuple[int, int, int]]) -> str:
     names = [p[0] for p in PATTERNS] + ["network"]
     return ",".join(f"{names[k]}:{a}:{b}" for a, k, b in spans)
@@ -193,8 +208,7 @@ def _scan(network: CharacterNetwork) -> Callable[[Iterable[pa.RecordBatch]], Ite
                 text = texts[i].as_py()
                 found = fixed_spans(text)
                 base = _text(found)
-                covered = [(a, b) for a, _, b in found]
-                loose = [m.span() for m in CANDIDATE.finditer(text) if all(m.end() <= a or b <= m.start() for a, b in covered)]
+                loose = _uncovered(text, [(a, b) for a, _, b in found])
                 windows, sure = ((a, b, at) for a, b in loose for at in _windows(a, b)), set()
                 while part := list(islice(windows, 1024)):
                     likely_secret = network.probability(np.stack([_codes(text, at, b) for _, b, at in part])) >= network.threshold
