@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from ..sinks.tables import materialize_table
 from ..workspace import run_folder
-from .partitions import PartitionedTable, partition_values, rewrite_partitions
+from .partitions import PartitionedTable, rewrite_partitions
 
 
 @dataclass(frozen=True)
@@ -66,11 +66,14 @@ class CurrentTable:
         latest = batch.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(F.max_by(F.struct(*names), self._version()).alias("row")).select("row.*")
         later = latest.join(self.held(spark), self.key, "left").where(F.col("held_version").isNull() | (self._version() > F.col("held_version")))
         later = materialize_table(later, f"{run_folder(spark, 'later_rows')}/rows")
-        moved = later.where("held_version is not null").select(F.col("held_in").alias(col))
-        touched = partition_values(later.select(col).unionByName(moved), col)
-        if not touched:
+        # Days entered and left; their number is bounded by the calendar.
+        days = [F.collect_set(c) for c in (col, "held_in")]
+        unfiled = [F.count_if(F.col(col).isNull()), F.count_if(F.col("held_version").isNotNull() & F.col("held_in").isNull())]
+        rows, entered, left, *nulls = later.agg(F.count("*"), *days, *unfiled).first()
+        if not rows:
             return 0
+        touched = sorted({*entered, *left}) + [None] * any(nulls)
         keys = later.select(self.key)
         rewrite_partitions(self.table, spark, touched, lambda now: now.join(keys, self.key, "left_anti").unionByName(later.select(*now.columns)))
         later.select(*self._index_schema().names).write.mode("append").parquet(self.index)
-        return later.count()
+        return rows

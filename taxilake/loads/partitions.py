@@ -101,6 +101,14 @@ class PartitionedTable:
             return spark.createDataFrame([], self.full_schema)
         return spark.read.schema(self.full_schema).option("basePath", self.path).parquet(pattern)
 
+    def stored_partitions(self, spark: SparkSession, values: Iterable) -> set:
+        """Those of ``values`` whose partition has a folder."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = {status.getPath().getName() for status in fs.listStatus(root)}
+        return {v for v in values if _partition_dir(self.partition_col, v) in names}
+
     def append(self, rows: DataFrame) -> None:
         """Appends rows; each date's rows are gathered into few files.
 
@@ -179,7 +187,7 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
     if table.bucket_key:
         raise ValueError(f"{table.name} is bucketed and append-only")
     current = table.read_partitions(spark, affected)
-    held = set(partition_values(current, table.partition_col)) if may_empty else set()
+    held = table.stored_partitions(spark, affected) if may_empty else set()
     col = F.col(table.partition_col)
     written = Observation()
     result = new_rows(current).select(*table.full_schema.names).hint("rebalance", table.partition_col)
@@ -196,14 +204,13 @@ def rewrite_partitions(table: PartitionedTable, spark: SparkSession, affected: l
 
 def _drop_rows(table: PartitionedTable, spark: SparkSession, values: list) -> None:
     """Removes whole partitions: with their folders if the catalog manages the table."""
-    managed = spark.catalog.getTable(table.name).tableType == "MANAGED"
+    parts = ["PARTITION (`{}` = {})".format(table.partition_col, "NULL" if v is None else f"DATE'{v.isoformat()}'") for v in values]
+    if spark.catalog.getTable(table.name).tableType == "MANAGED":
+        # Writers go by path, so the catalog may not know the partitions yet.
+        spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS {' '.join(parts)}")
+        spark.sql(f"ALTER TABLE {table.name} DROP {', '.join(parts)}")
+        return
     spark.createDataFrame([], table.schema).createOrReplaceTempView("taxilake_no_rows")
     cols = ", ".join(f"`{c}`" for c in table.schema.names)
-    for value in values:
-        text = "NULL" if value is None else f"DATE'{value.isoformat()}'"
-        partition = f"PARTITION (`{table.partition_col}` = {text})"
-        if managed:  # writers go by path, so the catalog may not know the partition yet
-            spark.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS {partition}")
-            spark.sql(f"ALTER TABLE {table.name} DROP {partition}")
-        else:
-            spark.sql(f"INSERT OVERWRITE TABLE {table.name} {partition} SELECT {cols} FROM taxilake_no_rows")
+    for part in parts:
+        spark.sql(f"INSERT OVERWRITE TABLE {table.name} {part} SELECT {cols} FROM taxilake_no_rows")
