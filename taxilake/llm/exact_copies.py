@@ -27,8 +27,12 @@ SEEN = "doc_id long, n_chars long, key binary, sha256 binary, file string, row l
 # The document that stays comes first: most characters, then smallest id.
 _BEST = "struct<shortness:bigint,doc_id:bigint,file:string,row:bigint>"
 GROUPS = f"key binary, members long, best {_BEST}, batch long"
-_STORE = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on the executors' disks, takes no space in advance, and saves only what changed.
+_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _squeezed(column: pa.Array) -> Iterator[bytes]:
@@ -84,12 +88,14 @@ def remember_texts(spark: SparkSession, source: str, folder: str, key_bytes: int
     def changed(groups: DataFrame, batch: int) -> None:
         groups.write.mode("overwrite").parquet(f"{folder}/groups/batch={batch}")
 
-    before = spark.conf.get(_STORE)
-    spark.conf.set(_STORE, _DISK_STORE)
+    before = {name: spark.conf.get(name, None) for name in _STORE}
     try:
+        for name, value in _STORE.items():
+            spark.conf.set(name, value)
         _run(state.writeStream.outputMode("update").foreachBatch(changed), f"{folder}/groups-progress")
     finally:
-        spark.conf.set(_STORE, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def _met(spark: SparkSession, source: str, seen: DataFrame, groups: DataFrame) -> DataFrame:
