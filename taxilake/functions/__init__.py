@@ -16,6 +16,6 @@ from .times import (
 __all__ = [
     "canonical_text", "column_text", "date_parts", "decimal_text_to_double", "decode_mapping",
     "decode_payment_type", "duration_hours", "epoch_seconds", "fingerprint_binary",
-    "fingerprint_hex", "fingerprint_text", "int_divide", "nanos_to_timestamp", "round_to_integer", "strict_integer", "surrogate_key",
-    "to_naive_timestamp", "whole_number_text",
+    "fingerprint_hex", "fingerprint_text", "int_divide", "nanos_to_timestamp", "round_to_integer",
+    "strict_integer", "surrogate_key", "to_naive_timestamp", "whole_number_text",
 ]
