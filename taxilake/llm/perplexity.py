@@ -202,6 +202,29 @@ def costs(texts: DataFrame, entries: DataFrame, unknown: float, size: int) -> Da
     return sums.repartition("part").sortWithinPartitions("part").mapInArrow(_add_up(unknown), "row_key long, n_words long, cost double")
 
 
+def _judged(docs: DataFrame, labels: DataFrame, quantile: float, slack: float) -> DataFrame:
+    """(doc, perplexity, limit, accepted); ``doc`` holds all columns of a document, so that no name can clash."""
+    trusted = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
+    # A merge join at every size: one shuffle of the texts, and no copy of all trusted ids in every task.
+    model = train(docs.where(half == 0).select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select("text"))
+    if model is None:
+        return docs.select(F.struct("*").alias("doc"), F.lit(1.0).alias("perplexity"), F.lit(None).cast("double").alias("limit"), F.lit(True).alias("accepted"))
+    entries, unknown, spread, size = model
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
+    found = stored(costs(docs.select(row_key, "text"), entries, unknown, size).dropDuplicates(["row_key"]), "text-costs")
+    found = found.select("row_key", F.exp("cost").alias("perplexity"), F.exp(F.col("cost") - 3 * spread / F.sqrt(F.greatest("n_words", F.lit(1)))).alias("least_perplexity"))
+    held = docs.where(half == 1).select("doc_id", "lang", row_key).join(trusted, "doc_id", "left_semi").join(found, "row_key")
+    held = stored(held.select("lang", "least_perplexity"), "trusted-scores")
+    limit = (F.percentile_approx("least_perplexity", quantile, 10_000) * slack).alias("own_limit")
+    overall = held.agg(limit).first()[0]
+    limits = held.where("lang is not null").groupBy(F.col("lang").alias("limit_lang")).agg(limit)
+    out = docs.select(F.struct("*").alias("doc"), row_key).join(found, "row_key").join(limits, F.col("doc.lang") == F.col("limit_lang"), "left")
+    out = out.withColumn("limit", F.coalesce("own_limit", F.lit(overall).cast("double")))
+    accepted = F.coalesce((F.col("perplexity") <= 1) | (F.col("least_perplexity") <= F.col("limit")), F.lit(True))
+    return out.select("doc", "perplexity", "limit", accepted.alias("accepted"))
+
+
 def quality_scores(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
     """All columns of ``docs`` (doc_id, text, lang, ...) with perplexity, limit and accepted.
 
@@ -212,24 +235,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, s
     perplexity, for a text this short, lies above the limit. A language without
     trusted documents, or none, takes the limit over all languages. Texts without
     words have perplexity 1 and are accepted, as is everything if nothing is trusted.
+    Columns of ``docs`` named like the three results are replaced. Repeated rows are
+    judged alike, and texts of any length as a whole; an empty table stays empty.
     """
-    docs = docs.drop("perplexity", "limit", "accepted")
-    trusted = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
-    # A merge join at every size: one shuffle of the texts, and no copy of all trusted ids in every task.
-    model = train(docs.where(half == 0).select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select("text"))
-    if model is None:
-        return docs.withColumns({"perplexity": F.lit(1.0), "limit": F.lit(None).cast("double"), "accepted": F.lit(True)})
-    entries, unknown, spread, size = model
-    row_key = F.xxhash64("doc_id", "text")
-    found = stored(costs(docs.select(row_key.alias("row_key"), "text"), entries, unknown, size).dropDuplicates(["row_key"]), "text-costs")
-    found = found.select("row_key", F.exp("cost").alias("perplexity"), F.exp(F.col("cost") - 3 * spread / F.sqrt(F.greatest("n_words", F.lit(1)))).alias("least_perplexity"))
-    held = docs.where(half == 1).select("doc_id", "lang", row_key.alias("row_key")).join(trusted, "doc_id", "left_semi").join(found, "row_key")
-    held = stored(held.select("lang", "least_perplexity"), "trusted-scores")
-    limit = (F.percentile_approx("least_perplexity", quantile, 10_000) * slack).alias("limit")
-    overall = held.agg(limit).first()[0]
-    limits = held.where("lang is not null").groupBy(F.col("lang").alias("limit_lang")).agg(limit.alias("own_limit"))
-    out = docs.withColumn("row_key", row_key).join(found, "row_key")
-    out = out.join(limits, F.col("lang") == F.col("limit_lang"), "left").withColumn("limit", F.coalesce("own_limit", F.lit(overall).cast("double")))
-    accepted = F.coalesce((F.col("perplexity") <= 1) | (F.col("least_perplexity") <= F.col("limit")), F.lit(True))
-    return out.withColumn("accepted", accepted).select(*docs.columns, "perplexity", "limit", "accepted")
+    return _judged(docs.drop("perplexity", "limit", "accepted"), labels, quantile, slack).select("doc.*", "perplexity", "limit", "accepted")
+
+
+def accepted_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
+    """The documents that ``quality_scores`` accepts, with exactly their own columns."""
+    return _judged(docs, labels, quantile, slack).where("accepted").select("doc.*")

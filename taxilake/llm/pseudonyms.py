@@ -3,7 +3,9 @@
 Card and phone numbers, network addresses, mail addresses and dates are found and
 validated, read as a number within the range of their format, and permuted there
 under a secret key. Equal values get equal pseudonyms in every document, different
-ones different pseudonyms, and the key's owner can compute them again.
+ones different pseudonyms, no value stays as it is, and the key's owner can
+compute them again. Phone numbers keep their country code and leading zeros, so one
+number gets the same new digits in its national and its international form.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
+from functools import lru_cache
 from hashlib import blake2b
 
 import numpy as np
@@ -29,13 +32,15 @@ _PHONES = [
     r"0[1-9]([ .-])\d\d(?:\1\d\d){3}",
     r"\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,4}",
 ]
+#: What stays of a phone number: the country code (those of one and two digits are listed) and zeros before the rest.
+_PHONE_HEAD = re.compile(r"(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|1(?=[ .-]?\(?\d{3}\D))?[ ().0/-]*", re.ASCII)
 #: Cards are written without gaps or in the groups that are printed on them.
 _CARDS = [r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{3}", r"\d{13,19}"]
 #: Kinds and formats in the order in which they are tried at one place. Each ends with its value.
 _FORMATS = [
     (kind, re.compile(pattern, re.ASCII))
     for kind, pattern in (
-        ("mail", r"(?<![\w.%+-])[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
+        ("mail", r"(?u:(?<![\w.%+-])[\w.%+-]+)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
         ("address", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"),
         ("day", r"(?<!\w)(?:\d{4}-\d\d-\d\d|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\w)"),
         *(("card", rf"(?<!\w)(?<!\d\.){x}(?!\w|\.\d)") for x in _CARDS),
@@ -43,62 +48,94 @@ _FORMATS = [
     )
 ]
 #: Where a value may begin.
-_START = re.compile(r"(?<![\w.%+-])(?=[\w.%+-]+@)|(?<!\w)(?=[+(]{0,2}\d)", re.ASCII)
+_START = re.compile(r"(?u:(?<![\w.%+-])(?=[\w.%+-]+@))|(?<!\w)(?=[+(]{0,2}\d)", re.ASCII)
 #: Texts without this hold nothing to replace.
 _LIKELY = r"@|[0-9][0-9 ().+/-]{4,}[0-9]"
 _FIRST, _LAST = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 KINDS = ("mail", "address", "day", "number")
 
 
-def permuted(value: int, size: int, key: bytes, kind: str) -> int:
-    """A keyed permutation of 0 to size - 1: eight Feistel rounds, repeated while outside."""
+def permuted(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
+    """A keyed permutation of 0 to size - 1, or its inverse: eight Feistel rounds, repeated while outside."""
     half = max(1, (size.bit_length() + 1) // 2)
     mask = (1 << half) - 1
+
+    def scrambled(turn: int, part: int) -> int:
+        digest = blake2b(f"{kind}.{size}.{turn}.{part}".encode(), key=key, digest_size=(half + 7) // 8).digest()
+        return int.from_bytes(digest) & mask
+
     while True:
         left, right = value >> half, value & mask
         for turn in range(8):
-            digest = blake2b(f"{kind}.{size}.{turn}.{right}".encode(), key=key, digest_size=(half + 7) // 8).digest()
-            left, right = right, left ^ (int.from_bytes(digest) & mask)
+            if back:
+                left, right = right ^ scrambled(7 - turn, left), left
+            else:
+                left, right = right, left ^ scrambled(turn, right)
         value = left << half | right
         if value < size:
             return value
 
 
+def replaced(value: int, size: int, key: bytes, kind: str) -> int:
+    """Another value from 0 to size - 1: the next one in the order that the permutation gives them."""
+    return permuted((permuted(value, size, key, kind) + 1) % size, size, key, kind, back=True)
+
+
 def is_card(digits: str) -> bool:
     """Whether the last digit is the check digit that payment cards carry."""
     total = sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits)))
     return 13 <= len(digits) <= 19 and total % 10 == 0
 
 
-def _number(text: str, key: bytes) -> str:
-    """New digits in the old places; a valid card number stays valid and others stay invalid."""
-    digits = re.sub(r"\D", "", text)
-    value, valid = int(digits), is_card(digits)
-    while True:
-        value = permuted(value, 10 ** len(digits), key, "number")
-        new = str(value).zfill(len(digits))
-        if is_card(new) == valid:
-            break
-    rest = iter(new)
-    return re.sub(r"\d", lambda _: next(rest), text)
+def _with_digits(text: str, digits: str) -> str:
+    """``text`` with its digits replaced in turn."""
+    rest = iter(digits)
+    return re.sub(r"[0-9]", lambda _: next(rest), text)
 
 
 def _card(text: str, key: bytes) -> str | None:
-    return _number(text, key) if is_card(re.sub(r"\D", "", text)) else None
+    """Another valid card number, written the same way."""
+    digits = re.sub(r"\D", "", text)
+    if not is_card(digits):
+        return None
+    new = digits
+    while new == digits or not is_card(new):
+        new = str(replaced(int(new), 10 ** len(digits), key, "card")).zfill(len(digits))
+    return _with_digits(text, new)
+
+
+def _phone(text: str, key: bytes) -> str | None:
+    """The same country code and leading zeros, then other digits that do not begin with a zero."""
+    head = _PHONE_HEAD.match(text).end()
+    digits = re.sub(r"\D", "", text[head:])
+    if not digits:
+        return None
+    least = 10 ** (len(digits) - 1)
+    return text[:head] + _with_digits(text[head:], str(least + replaced(int(digits) - least, 9 * least, key, "phone")))
+
+
+@lru_cache(4096)
+def _alphabet(letter: str) -> str:
+    """What may stand for a character of a name: digits for a digit, small letters near it for a small letter."""
+    if letter in "0123456789":
+        return "0123456789"
+    first = ord(letter) & ~63
+    near = "".join(c for c in map(chr, range(first, first + 64)) if c.isalpha() and c.lower() == c)
+    return near if letter in near else letter
 
 
 def _mail(text: str, key: bytes) -> str:
-    """Letters and digits before the @ change to others of their kind; accented letters become plain ones."""
+    """Letters and digits before the @ change to others of their kind and script, in lower case."""
     name, _, host = text.partition("@")
+    name = "".join(c.lower() if len(c.lower()) == 1 else c for c in name)
     value, size = 0, 1
-    for c in name.lower():
-        base = 10 if c.isdigit() else 26 if c.isalpha() else 1
-        value, size = value * base + (int(c) if c.isdecimal() and c.isascii() else ord(c) - 97 if "a" <= c <= "z" else 0), size * base
-    value, out = permuted(value, size, key, "mail") if size > 1 else 0, []
+    for c in name:
+        letters = _alphabet(c)
+        value, size = value * len(letters) + letters.index(c), size * len(letters)
+    value, out = replaced(value, size, key, "mail") if size > 1 else 0, []
     for c in reversed(name):
-        base = 10 if c.isdigit() else 26 if c.isalpha() else 1
-        value, own = divmod(value, base)
-        out.append(str(own) if base == 10 else chr(97 + own) if base == 26 else c)
+        value, own = divmod(value, len(_alphabet(c)))
+        out.append(_alphabet(c)[own])
     return "".join(reversed(out)) + "@" + host
 
 
@@ -106,7 +143,7 @@ def _address(text: str, key: bytes) -> str | None:
     parts = [int(p) for p in text.split(".")]
     if max(parts) > 255:
         return None
-    return ".".join(map(str, permuted(int.from_bytes(bytes(parts)), 1 << 32, key, "address").to_bytes(4)))
+    return ".".join(map(str, replaced(int.from_bytes(bytes(parts)), 1 << 32, key, "address").to_bytes(4)))
 
 
 def _day(text: str, key: bytes) -> str | None:
@@ -119,13 +156,13 @@ def _day(text: str, key: bytes) -> str | None:
         except ValueError:
             continue
         if _FIRST <= day <= _LAST:
-            new = date(1900, 1, 1) + timedelta(permuted(day - _FIRST, _LAST - _FIRST + 1, key, "day"))
+            new = date(1900, 1, 1) + timedelta(replaced(day - _FIRST, _LAST - _FIRST + 1, key, "day"))
             values = dict(zip(order, (new.year, new.month, new.day), strict=True))
             return mark.join(str(values[i]).zfill(len(p)) for i, p in enumerate(text.split(mark)))
     return None
 
 
-_CHANGE = {"mail": _mail, "address": _address, "day": _day, "card": _card, "phone": _number}
+_CHANGE = {"mail": _mail, "address": _address, "day": _day, "card": _card, "phone": _phone}
 
 
 def pseudonymized(text: str, key: bytes) -> tuple[str, dict[str, int]]:

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
+import re
+import string
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -137,3 +141,31 @@ def test_only_cards_and_phone_numbers_are_replaced():
         assert new != phone and counts["number"] == 1
         assert pseudonymized(f"call {phone}, now", KEY)[0] == f"call {new}, now"
     assert pseudonymized("+1 (017) 555-7713 12 items", KEY)[0] == pseudonymized("+1 (017) 555-7713", KEY)[0] + " 12 items"
+
+
+def test_one_phone_number_keeps_one_pseudonym_in_all_its_forms():
+    # Made-up numbers.
+    for forms in (["+33 1 99 00 12 34", "01 99 00 12 34"], ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958"], ["+1 217 555 7713", "217-555-7713", "1 (217) 555-7713"]):
+        new = [pseudonymized(f, KEY)[0] for f in forms]
+        for old, changed in zip(forms, new, strict=True):
+            head = old.split()[0] if old[0] == "+" else old[: old[0] in "01"]
+            assert changed != old and changed.startswith(head) and [c.isdigit() for c in old] == [c.isdigit() for c in changed]
+        assert len({re.sub(r"\D", "", n)[-9:] for n in new}) == 1
+
+
+def test_no_mail_name_stays_and_none_meet():
+    # Made-up names of one letter, one digit, and with accents that alone tell them apart.
+    for names in (string.ascii_lowercase, string.digits, [f"ren{c}" for c in "éèêëe"], [f"x{a}{b}" for a in "абв" for b in "éz7"]):
+        new = [pseudonymized(f"{n}@mail.example", KEY)[0] for n in names]
+        assert len(set(new)) == len(names) and not any(n == f"{old}@mail.example" for old, n in zip(names, new, strict=True))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_are_encoded_like_whole_texts(name):
+    draw = random.Random(4)
+    parts = ["a", "The", "é", "ñ", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\u0301", "'", "'s", "É", "×", "12", "٣", "中", "!", "ſ", "\u0085", "İ", "ɏ"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 14))) for _ in range(20_000)]
+    spec = (Path(os.environ["TOKENIZER_DIR"]) / name).read_text()
+    want = [e.ids for e in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
+    got = [ids[a:b].tolist() for _, ids, ends in Encoder(spec).encode(pa.array(texts)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    assert got == want
