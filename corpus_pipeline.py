@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder of the tables) and returns the documents it
-keeps; the last returns packed token sequences.
+keeps; the last returns packed token sequences. All stages take texts of any length,
+an empty table (and return one), and further columns of any name.
 """
 
 from __future__ import annotations
@@ -11,35 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from taxilake.llm.mixing import mixed_documents
 from taxilake.llm.near_duplicates import near_duplicates
 from taxilake.llm.packing import pack_documents
-from taxilake.llm.perplexity import quality_scores
+from taxilake.llm.perplexity import accepted_documents
 from taxilake.llm.queries import tokenizer_file
 from taxilake.llm.secret_scan import mask_secrets
 from taxilake.llm.storage import stored
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose perplexity under trusted text is within their language's limit."""
-    scored = quality_scores(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return scored.where("accepted").select(*docs.columns)
+    """Documents whose perplexity under trusted text is within their language's limit; texts without words stay."""
+    return accepted_documents(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every group of near copies: that with the smallest id."""
+    """One document of every group of near copies: that with the smallest id.
+
+    Texts without words, and rows without an id, stay. Rows that repeat an id share its fate.
+    """
     return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with passwords and keys replaced by a marker."""
+    """All documents, with passwords and keys replaced by a marker; NULL texts stay NULL."""
     return mask_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of the documents, so that each source fills its target share of words."""
+    """Pieces of the documents, so that each source fills its target share of words.
+
+    Texts without words have no pieces. Rows without a source are a source of their own.
+    """
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token sequences of at most 2048, one row per piece of a document."""
+    """Token sequences of at most 2048, one row per piece of a document; an empty text is its end token."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
