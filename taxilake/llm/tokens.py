@@ -8,9 +8,8 @@ Arrow dictionary, and only new pieces go to the tokenizer.
 
 from __future__ import annotations
 
-import gc
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -52,11 +51,13 @@ def piece_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
         a, b = kind[:-1], kind[1:]
-        before, after = np.concatenate([[_OTHER], a[:-1]]), np.concatenate([b[1:], [_OTHER]])
+        before = np.concatenate([[_OTHER], a[:-1]])
+        # Marks and letters, also those whose first byte stands for U+00C0 to U+024F: no kind of space.
+        solid = (kind <= _MARK) | ((data >= 0xC3) & (data <= 0xC9))
         cut[1:-1] = (a <= _MARK) & (a != b) & (b <= _MARK) & (data[:-1] != 39)
         cut[1:-1] |= (a <= _MARK) & ((b == _BLANK) | (b == _BREAK))
         cut[1:-1] |= (a == _BREAK) & (b <= _MARK) & (before <= _MARK)
-        cut[1:-1] |= (a == _OTHER) & (b == _BLANK) & (after <= _MARK)
+        cut[1:-2] |= (a[:-1] == _OTHER) & (b[:-1] == _BLANK) & solid[2:]
     cut[offsets] = True
     return np.flatnonzero(cut)
 
@@ -77,7 +78,7 @@ class Encoder:
         # The names by which such models know the bytes of a blank and of accented letters.
         names = ByteLevel(add_prefix_space=False, use_regex=False)
         self.byte_names = {c: names.pre_tokenize_str(chr(c))[0][0] for c in (32, *range(0x80, 0x250))}
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> list[int]:
         """The ids of one piece. A single run of plain letters needs no splitting, so it goes straight to the model."""
@@ -118,16 +119,13 @@ class Encoder:
             pieces = pieces.dictionary_encode()
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            found, known = [], self.known
-            gc.disable()  # a search for cycles among millions of small lists finds none
-            for piece in pieces.dictionary.to_pylist():
-                ids = known.get(piece)
-                if ids is None:
-                    ids = known[piece] = self._piece(piece) or self.tokenizer.encode(piece, add_special_tokens=False).ids
-                found.append(ids)
-            gc.enable()
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            distinct, known = pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known
+            for piece in distinct:
+                if piece not in known:
+                    known[piece] = array("I", self._piece(piece) or self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            found = [known[piece] for piece in distinct]
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            flat = np.frombuffer(b"".join(found), np.uint32)
             which = pieces.indices.to_numpy()
             counts = sizes[which]
             ends = np.concatenate([[0], np.cumsum(counts)])
