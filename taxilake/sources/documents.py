@@ -13,15 +13,19 @@ from __future__ import annotations
 import json
 import sys
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.numbers import decimal_text_to_double
 
 ABSENT = "N/A"
+# Characters of JSON text whose records a worker holds at once.
+_PARSED_AT_ONCE = 1 << 20
 
 # Bodies are parsed in Python workers; executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,6 +54,44 @@ def _elements(body: str | None, field: str) -> list | None:
     return found if isinstance(found, list) else None
 
 
+def _record_maps(body: str | None, field: str) -> list:
+    """The elements of the array ``field`` as lists of (key, value text); None for one that is no object."""
+
+    def text(value: object) -> str | None:
+        if value is None:
+            return None
+        return _clean(value) if isinstance(value, str) else _clean(json.dumps(value, ensure_ascii=False))
+
+    try:
+        return [list({_clean(k): text(v) for k, v in r.items()}.items()) if isinstance(r, dict) else None for r in _elements(body, field) or []]
+    except RecursionError:  # nested values become text again, which goes less deep than reading them
+        return []
+
+
+def record_batches(batches: Iterable[pa.RecordBatch], field: str) -> Iterator[pa.RecordBatch]:
+    """One row per record of the JSON bodies in the last column, after the other columns.
+
+    Records are handed on after every megabyte of text, so memory does not grow with the
+    number of documents in a batch.
+    """
+    for batch in batches:
+        *kept, bodies = batch.columns
+        rows, positions, found, size = [], [], [], 0
+        for row, value in enumerate(bodies):
+            body = value.as_py()
+            records = _record_maps(body, field)
+            rows += [row] * len(records)
+            positions += range(len(records))
+            found += records
+            size += len(body or "")
+            if size >= _PARSED_AT_ONCE or row == batch.num_rows - 1:
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.take(pa.array(rows, pa.int64())) for c in kept), pa.array(positions, pa.int32()),
+                     pa.array(found, pa.map_(pa.string(), pa.string()))],
+                    names=[*batch.schema.names[:-1], "position", "record"])
+                rows, positions, found, size = [], [], [], 0
+
+
 def explode_records(docs: DataFrame, field: str = "products", id_col: str = "doc_id",
                     body_col: str = "body", keep: Sequence[str] = ()) -> DataFrame:
     """One row per element of the array ``field`` of each JSON body.
@@ -59,20 +101,11 @@ def explode_records(docs: DataFrame, field: str = "products", id_col: str = "doc
     repeated key the last value counts. A body nested deeper than the parser
     goes (thousands of levels) counts as not valid.
     """
-
-    def text(value: object) -> str | None:
-        if value is None:
-            return None
-        return _clean(value) if isinstance(value, str) else _clean(json.dumps(value, ensure_ascii=False))
-
-    def records(body: str | None) -> list | None:
-        try:
-            return [{_clean(k): text(v) for k, v in r.items()} if isinstance(r, dict) else None for r in _elements(body, field) or []]
-        except RecursionError:  # nested values become text again, which goes less deep than reading them
-            return None
-
-    parse = F.udf(records, "array<map<string,string>>", useArrow=True)
-    return docs.select(F.col(id_col), *keep, F.posexplode(parse(F.col(body_col))).alias("position", "record"))
+    kept = docs.select(F.col(id_col), *keep)
+    schema = T.StructType([*kept.schema.fields, T.StructField("position", T.IntegerType()),
+                           T.StructField("record", T.MapType(T.StringType(), T.StringType()))])
+    bodies = docs.select(F.col(id_col), *keep, F.col(body_col).alias("__body"))
+    return bodies.mapInArrow(lambda batches: record_batches(batches, field), schema)
 
 
 def record_key_types(docs: DataFrame, field: str = "products", body_col: str = "body", keep: Sequence[str] = ()) -> DataFrame:

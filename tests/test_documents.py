@@ -7,10 +7,12 @@ import json
 import os
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from compare import assert_same_rows, data_root, duck_rows
 
 from taxilake.jobs import documents
+from taxilake.sources.documents import record_batches
 
 MISSING = object()
 
@@ -77,3 +79,11 @@ def test_product_brand_prices(spark, tables):
     got = [r.avg_price for r in df.collect()]
     nums = [g for g in got if g is not None]
     assert nums == sorted(nums, reverse=True) and got[: len(nums)] == nums
+
+
+def test_records_leave_the_worker_in_parts():
+    body = json.dumps({"products": [{"brand": "made up for the test", "title": "x" * 400_000}]})
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(30)), "body": [body] * 30})
+    parts = list(record_batches([docs], "products"))
+    assert [i for p in parts for i in p.column("doc_id").to_pylist()] == list(range(30))
+    assert len(parts) == 10 and all(p.num_rows == 3 for p in parts)
