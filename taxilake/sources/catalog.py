@@ -45,11 +45,12 @@ def _replace_external(spark: SparkSession, name: str) -> None:
 def external_table_parquet(spark: SparkSession, name: str, folder: str, glob: str | None = None) -> DataFrame:
     """Names the Parquet files of ``folder`` matching ``glob`` as a table; no data is copied.
 
+    With ``glob``, files in folders below ``folder`` count as well.
     Reads list the folder again after ``refresh_table``, so files added later
     that match the pattern appear.
     """
     _replace_external(spark, name)
-    opts = f" OPTIONS (pathGlobFilter '{glob}')" if glob else ""
+    opts = f" OPTIONS (pathGlobFilter '{glob}', recursiveFileLookup 'true')" if glob else ""
     spark.sql(f"CREATE TABLE {_quote(name)} USING parquet{opts} LOCATION '{folder}'")
     return spark.table(name)
 

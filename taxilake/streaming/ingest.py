@@ -11,6 +11,7 @@ pickup, and dropping them would lose revenue.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from ..loads.partitions import (
 from ..operators.relational import dedup_by_key
 from ..plans import marts, staging
 from ..schemas import FACT_TRIPS, GREEN_RAW, YELLOW_RAW, ZONE_REVENUE
+from ..sinks.tables import materialize_table
 from ..sources.files import validated_cast
+from ..workspace import run_folder
 
 # Monthly files as they land: the raw columns, the file name being the file's own.
 GREEN_FILE = T.StructType([f for f in GREEN_RAW.fields if f.name != "source_file"])
@@ -38,27 +41,43 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(schema.fields))])
 
 
+def landed_file(landing: str) -> Column:
+    """Path of the monthly file that a row came in; for a large month that landed as a folder of parts, the folder's."""
+    path = F.col("_metadata.file_path")
+    parent = F.regexp_extract(path, "^(.*)/[^/]*$", 1)
+    own = landing.rstrip("/").rsplit("/", 1)[-1]
+    return F.when(F.substring_index(parent, "/", -1).isin(own, quote(own)), path).otherwise(parent)
+
+
+def _file_name(landing: str) -> Column:
+    """Name of the monthly file that a row came in."""
+    name = F.col("_metadata.file_name")
+    folder = F.substring_index(landed_file(landing), "/", -1)
+    return F.when(F.col("_metadata.file_path").endswith(F.concat(F.lit("/"), folder)), name).otherwise(folder)
+
+
 def csv_file_stream(spark: SparkSession, landing: str, schema: T.StructType,
                     files_per_batch: int | None = 1) -> DataFrame:
     """New CSV files of ``landing`` as a stream of text rows plus ``filename``.
 
     Fields are bound by position and validated in each batch. With
-    ``files_per_batch`` = 1 files are taken one per batch, oldest first.
+    ``files_per_batch`` = 1 files are taken one per batch, oldest first. A month may
+    land as a folder of parts, named as its file would be; each part counts as a file.
     """
-    reader = spark.readStream.schema(_text_schema(schema)).option("header", "true")
+    reader = spark.readStream.schema(_text_schema(schema)).option("header", "true").option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.csv(landing)
-    return stream.select("*", F.col("_metadata.file_name").alias("filename"))
+    return stream.select("*", _file_name(landing).alias("filename"))
 
 
 def parquet_file_stream(spark: SparkSession, landing: str, schema: T.StructType,
                         files_per_batch: int | None = None) -> DataFrame:
     """New Parquet files of ``landing`` as a stream, with ``filename``."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing).select("*", F.col("_metadata.file_name").alias("filename"))
+    return reader.parquet(landing).select("*", _file_name(landing).alias("filename"))
 
 
 def run_available(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
@@ -78,7 +97,8 @@ def ingest_new_files(spark: SparkSession, landing: str, declared: T.StructType,
     file, and merged insert-only: a replayed or repeated file adds nothing,
     and a restart skips the files already processed. A batch may hold many
     files; the cut keeps each fingerprint's rows of the earliest file, so the
-    result equals loading them one by one. ``files_per_batch`` bounds a batch.
+    result equals loading them one by one. ``files_per_batch`` bounds a batch; leave
+    it out where months land in parts, as all parts of a month must come together.
     """
     target.create_if_absent(spark)
     text = csv_file_stream(spark, landing, declared, files_per_batch)
@@ -86,11 +106,9 @@ def ingest_new_files(spark: SparkSession, landing: str, declared: T.StructType,
     def apply(batch: DataFrame, batch_id: int) -> None:
         named = validated_cast(batch, T.StructType(declared.fields + [T.StructField("filename", T.StringType())]),
                                "landing file")
-        stamped = load.stamp(load.conform(named), F.col("filename")).persist()
-        try:
-            merge_insert_new(stamped, target, load, first_file_only=True)
-        finally:
-            stamped.unpersist()
+        # read several times: columns of a stored copy, in pieces of bounded size
+        stamped = materialize_table(load.stamp(load.conform(named), F.col("filename")), f"{run_folder(spark, 'landed_rows')}/rows")
+        merge_insert_new(stamped, target, load, first_file_only=True)
 
     run_available(text, apply, checkpoint)
 

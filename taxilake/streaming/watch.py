@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .ingest import run_available
+from .ingest import landed_file, run_available
 
 SERVICES = ("yellow", "green", "fhv", "hvfhv")
 # What file names call a service, where it is another word.
@@ -36,13 +36,13 @@ def watch_months(spark: SparkSession, landing: str, folder: str, files_per_batch
     Files of all services may share the folder: only their column ``source_file`` is read, which
     names service and month. The stream's state holds one row per file, and its checkpoint in
     ``folder`` lets a later run go on without counting a file twice. The report is stored anew
-    after each batch. A file without rows is not seen.
+    after each batch. A file without rows is not seen. A folder of parts counts as one file.
     """
-    rows = spark.readStream.schema("source_file string").option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    rows = spark.readStream.schema("source_file string").option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", "true").parquet(landing)
     word = F.regexp_extract("source_file", r"^([a-z]+)_tripdata_", 1)
     service = F.coalesce(F.create_map(*(F.lit(x) for pair in FILE_SERVICES.items() for x in pair))[word], word)
     files = rows.groupBy(service.alias("service"), F.regexp_extract("source_file", r"_tripdata_(\d{4}-\d{2})", 1).alias("month"),
-                         F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("trips"))
+                         landed_file(landing).alias("file")).agg(F.count("*").alias("trips"))
 
     def report(landed: DataFrame, batch: int) -> None:
         month_report(landed).write.mode("overwrite").parquet(f"{folder}/report")

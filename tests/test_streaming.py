@@ -10,6 +10,7 @@ import os
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxilake.jobs.loads import YELLOW_ROW_STORE
 from taxilake.loads.merge import PICKUP_MONTH
@@ -124,3 +125,14 @@ def test_daily_counts_stream_restores_state_across_restarts(spark, tmp_path):
     want = {("yellow", T0.date()): (3, 44.0), ("yellow", (T0 + dt.timedelta(days=40)).date()): (1, 6.0)}
     assert run() == want
     assert run() == want
+
+
+def test_month_that_landed_in_parts_keeps_its_file_name(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    for name, rows in (("yellow_tripdata_2024-01.csv", 3), ("yellow_tripdata_2024-02.csv", 2)):
+        spark.range(rows).repartition(rows).write.option("header", "true").csv(f"{landing}/{name}")
+    (tmp_path / "landing" / "yellow_tripdata_2024-03.csv").write_text("id\n7\n")
+    found = []
+    stream = ingest.csv_file_stream(spark, landing, T.StructType([T.StructField("id", T.LongType())]), None)
+    ingest.run_available(stream, lambda batch, _: found.extend(r.filename for r in batch.collect()), str(tmp_path / "checkpoint"))
+    assert sorted(found) == ["yellow_tripdata_2024-01.csv"] * 3 + ["yellow_tripdata_2024-02.csv"] * 2 + ["yellow_tripdata_2024-03.csv"]
