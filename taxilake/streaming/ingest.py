@@ -21,6 +21,7 @@ from ..loads.merge import TripLoad, merge_insert_new
 from ..loads.partitions import (
     PartitionedTable,
     folder_label,
+    in_partitions,
     partition_values,
     rewrite_partitions,
     table_name,
@@ -138,8 +139,8 @@ def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing:
 
     Each batch is staged and cut to one row per trip identity, then merged
     into a trip fact stored by pickup month. Identities the fact does not hold
-    are appended; the anti join reads only the identity columns of the months
-    the batch touches. Only where an arriving row beats the stored survivor
+    are appended; only trips of months that the fact holds are compared, with the
+    identity columns of those months. Only where an arriving row beats the stored survivor
     (by the fact's order) is its month rebuilt. The revenue rows of the touched
     months are then recomputed from the fact, so a late trip revises its own
     pickup month and a repeated trip is counted once. Every step is idempotent,
@@ -166,15 +167,17 @@ def zone_revenue_stream(spark: SparkSession, green_landing: str, yellow_landing:
             months = partition_values(arrivals, FACT_MONTH)
             if not months:
                 return
+            stored = F.coalesce(in_partitions(FACT_MONTH, fact.stored_partitions(spark, months)), F.lit(False))
+            known, new = arrivals.where(stored), arrivals.where(~stored)
             held = fact.read_partitions(spark, months)
             same = [F.col(f"a.{k}").eqNullSafe(F.col(f"h.{k}")) for k in marts.FACT_KEY]
-            better = (arrivals.alias("a").join(held.alias("h"), same, "inner")
+            better = (known.alias("a").join(held.alias("h"), same, "inner")
                       .filter(_survivor_order("a") < _survivor_order("h")).select(F.col(f"a.{FACT_MONTH}")))
             rebuild = partition_values(better, FACT_MONTH)
-            fresh = arrivals.alias("a").join(held.select(*marts.FACT_KEY).alias("h"), same, "left_anti")
+            fresh = known.alias("a").join(held.select(*marts.FACT_KEY).alias("h"), same, "left_anti")
             if rebuild:
                 fresh = fresh.filter(~F.coalesce(F.col(FACT_MONTH).isin(rebuild), F.lit(False)))
-            fact.append(fresh)
+            fact.append(new.unionByName(fresh))
             if rebuild:
                 def merged(current: DataFrame) -> DataFrame:
                     mine = arrivals.filter(F.col(FACT_MONTH).isin(rebuild)).drop("trip_id")
