@@ -138,7 +138,7 @@ def fingerprint_upsert(spark: SparkSession, root: str) -> DataFrame:
     target = work_table(spark, "yellow_current", schema, folder)
     raw = read_table(spark, root, "yellow_trips")
     keyed = raw.select(fingerprint_hex(raw, YELLOW_IDENTITY).alias("unique_row_id"), *raw.columns)
-    for _, batch in split_by_file(cut_to_one_per_key(keyed, "source_file", "unique_row_id")):
+    for _, batch in split_by_file(cut_to_one_per_key(keyed, "source_file", "unique_row_id"), gather=False):
         merge_upsert(batch, target, "unique_row_id", "tpep_pickup_datetime", key_fixes_partition=True)
     return _data_columns(target, spark)
 

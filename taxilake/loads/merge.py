@@ -24,10 +24,12 @@ from ..functions.times import nanos_to_timestamp, wall_clock
 from ..operators.relational import dedup_by_key
 from ..workspace import bucket_count, run_folder
 from ..operators.quality import assert_passed, check_unique
+from ..sinks.tables import materialize_table
 from .partitions import (
     PartitionedTable,
     dates_between,
     folder_label,
+    in_partitions,
     managed_path,
     partition_values,
     rewrite_partitions,
@@ -129,17 +131,18 @@ def load_monthly_file(batch: DataFrame, filename: str, load: TripLoad, target: P
     merge_insert_new(load.stamp(staged, filename), target, load)
 
 
-def split_by_file(rows: DataFrame, file_col: str = "source_file") -> list[tuple[str, DataFrame]]:
+def split_by_file(rows: DataFrame, file_col: str = "source_file", gather: bool = True) -> list[tuple[str, DataFrame]]:
     """Each monthly file's rows, in name order, from one pass over ``rows``.
 
     The rows are stored once, filed by their source file, so a load of many
     files reads each row twice instead of scanning everything per file. Rows
-    without a file name are left out. Only the file names reach the driver.
+    without a file name are left out. Only the file names reach the driver. Rows that a
+    shuffle has just dealt out need not be gathered by file with another one.
     """
     spark = rows.sparkSession
     path = f"{run_folder(spark, 'rows_by_file')}/rows"
     filed = rows.withColumn("__file", F.col(file_col)).where(F.col(file_col).isNotNull())
-    filed.hint("rebalance", "__file").write.partitionBy("__file").parquet(path)
+    (filed.hint("rebalance", "__file") if gather else filed).write.partitionBy("__file").parquet(path)
     stored = spark.read.schema(filed.schema).parquet(path)
     names = sorted(r[0] for r in stored.select("__file").distinct().collect())
     return [(name, stored.where(F.col("__file") == name).drop("__file")) for name in names]
@@ -251,7 +254,8 @@ def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
     moves to another day leaves its old partition. When the key itself fixes
     the partition (a fingerprint that contains the pickup time), a key can
     never move, and only the batch's own partitions are read and rewritten
-    instead of searching the whole table for the keys.
+    instead of searching the whole table for the keys. Of those, partitions that
+    the table lacks are added without looking for anything to replace.
     """
     spark = batch.sparkSession
     target.create_if_absent(spark)
@@ -259,6 +263,15 @@ def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
     col = target.partition_col
     dated = batch.withColumn(col, target.partition_of(ts))
     affected = set(partition_values(dated, col))
+    if key_fixes_partition:
+        affected = target.stored_partitions(spark, affected)
+        stored = F.coalesce(in_partitions(col, affected), F.lit(False))
+        # stored apart, so that their size is known and few keys are broadcast
+        late = materialize_table(dated.where(stored), f"{run_folder(spark, 'late_rows')}/rows") if affected else None
+        target.append(dated.where(~stored))
+        dated = late
+    if not affected and key_fixes_partition:
+        return
     keys = dated.select(key)
     if not key_fixes_partition:
         affected |= set(partition_values(target.read(spark).join(keys, key, "left_semi"), col))
@@ -266,10 +279,11 @@ def merge_upsert(batch: DataFrame, target: PartitionedTable, key: str, ts: str,
 
     def new_rows(current: DataFrame) -> DataFrame:
         kept = current.join(keys, key, "left_anti")
-        return kept.unionByName(dated.select(*kept.columns))
+        arrived = dated.select(*kept.columns)
+        return kept.unionByName(arrived.hint("rebalance", col) if key_fixes_partition else arrived)
 
     # a moved key can leave its old partition empty; a fixed one cannot
-    rewrite_partitions(target, spark, affected, new_rows, may_empty=not key_fixes_partition)
+    rewrite_partitions(target, spark, affected, new_rows, may_empty=not key_fixes_partition, gather=not key_fixes_partition)
 
 
 def cut_to_one_per_key(batch: DataFrame, *key: str) -> DataFrame:
