@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.batches import key_groups
-from taxilake.llm.storage import stored
+from taxilake.llm.storage import stored, stored_meanwhile
 from taxilake.llm.texts import mix, text_slices, word_hashes, word_spans
 
 #: Texts are looked up in groups of at most 2^TEXT_BITS; a word or pair is known by the other bits of 60.
@@ -27,6 +28,8 @@ TEXT_BITS, HASH_BITS = 12, 48
 GROUP_BYTES = 4 << 20
 #: Words and pairs of the model that one task holds.
 SHARD_ENTRIES = 4_000_000
+#: Parts of the texts that are looked up one after another, so that only one part's words and pairs lie on disk.
+ROUNDS = 5
 
 _PACKED = "shard int, part long, hashes binary, numbers binary, docs binary, words binary, repeats binary"
 _NAMES = [x.split()[0] for x in _PACKED.split(", ")]
@@ -51,7 +54,7 @@ def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(a, b, n): how often the word b follows a, per group of texts."""
     for batch in batches:
-        for _, data, offsets in text_slices(batch.column(0), GROUP_BYTES):
+        for _, data, offsets in text_slices(batch.column(0)):
             words, _ = _words(data, offsets)
             a, b = words[:-1], words[1:]
             _, at, n = np.unique(_pair(a, b), return_index=True, return_counts=True)
@@ -195,34 +198,46 @@ def _add_up(unknown: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
 
 
 def costs(texts: DataFrame, entries: DataFrame, unknown: float, size: int) -> DataFrame:
-    """(row_key, n_words, cost) of ``texts`` (row_key, text): the mean cost of a word, 0 without words."""
+    """(row_key, n_words, cost) per ``row_key`` of ``texts`` (row_key, text): the mean cost of a word, 0 without words."""
     count = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_ENTRIES))
-    packed = entries.mapInArrow(_pack_model(count), _PACKED).unionByName(texts.mapInArrow(_pack_texts(count), _PACKED))
-    sums = packed.repartitionById(count, F.col("shard")).sortWithinPartitions("shard", "part").mapInArrow(_look_up, _PACKED)
-    return sums.repartition("part").sortWithinPartitions("part").mapInArrow(_add_up(unknown), "row_key long, n_words long, cost double")
+    model = stored(entries.mapInArrow(_pack_model(count), _PACKED), "model")
+    found = []
+    for k in range(ROUNDS):
+        part = texts.where(F.pmod("row_key", F.lit(ROUNDS)) == k).mapInArrow(_pack_texts(count), _PACKED)
+        sums = model.unionByName(part).repartitionById(count, F.col("shard")).sortWithinPartitions("shard", "part").mapInArrow(_look_up, _PACKED)
+        added = sums.repartition("part").sortWithinPartitions("part").mapInArrow(_add_up(unknown), "row_key long, n_words long, cost double")
+        found.append(stored(added.dropDuplicates(["row_key"]), "text-costs"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _places(docs: DataFrame) -> list[str]:
+    return [f"doc_{k}" for k in range(len(docs.columns))]
 
 
 def _judged(docs: DataFrame, labels: DataFrame, quantile: float, slack: float) -> DataFrame:
-    """(doc, perplexity, limit, accepted); ``doc`` holds all columns of a document, so that no name can clash."""
+    """All columns of ``docs``, named by their places so that no name can clash, with perplexity, limit and accepted."""
     trusted = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     # A merge join at every size: one shuffle of the texts, and no copy of all trusted ids in every task.
-    model = train(docs.where(half == 0).select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select("text"))
+    texts = docs.where(half == 0).select("doc_id", "text").join(trusted.hint("merge"), "doc_id", "left_semi").select("text")
+    with stored_meanwhile(texts, "trusted-texts") as texts:
+        model = train(texts)
     if model is None:
-        return docs.select(F.struct("*").alias("doc"), F.lit(1.0).alias("perplexity"), F.lit(None).cast("double").alias("limit"), F.lit(True).alias("accepted"))
+        return docs.toDF(*_places(docs)).select("*", F.lit(1.0).alias("perplexity"), F.lit(None).cast("double").alias("limit"), F.lit(True).alias("accepted"))
     entries, unknown, spread, size = model
     row_key = F.xxhash64("doc_id", "text").alias("row_key")
-    found = stored(costs(docs.select(row_key, "text"), entries, unknown, size).dropDuplicates(["row_key"]), "text-costs")
+    found = costs(docs.select(row_key, "text"), entries, unknown, size)
     found = found.select("row_key", F.exp("cost").alias("perplexity"), F.exp(F.col("cost") - 3 * spread / F.sqrt(F.greatest("n_words", F.lit(1)))).alias("least_perplexity"))
     held = docs.where(half == 1).select("doc_id", "lang", row_key).join(trusted, "doc_id", "left_semi").join(found, "row_key")
     held = stored(held.select("lang", "least_perplexity"), "trusted-scores")
     limit = (F.percentile_approx("least_perplexity", quantile, 10_000) * slack).alias("own_limit")
     overall = held.agg(limit).first()[0]
     limits = held.where("lang is not null").groupBy(F.col("lang").alias("limit_lang")).agg(limit)
-    out = docs.select(F.struct("*").alias("doc"), row_key).join(found, "row_key").join(limits, F.col("doc.lang") == F.col("limit_lang"), "left")
+    out = docs.select("*", "lang", row_key).toDF(*_places(docs), "own_lang", "row_key")
+    out = out.join(found, "row_key").join(limits, F.col("own_lang") == F.col("limit_lang"), "left")
     out = out.withColumn("limit", F.coalesce("own_limit", F.lit(overall).cast("double")))
     accepted = F.coalesce((F.col("perplexity") <= 1) | (F.col("least_perplexity") <= F.col("limit")), F.lit(True))
-    return out.select("doc", "perplexity", "limit", accepted.alias("accepted"))
+    return out.select(*_places(docs), "perplexity", "limit", accepted.alias("accepted"))
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
@@ -238,9 +253,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, s
     Columns of ``docs`` named like the three results are replaced. Repeated rows are
     judged alike, and texts of any length as a whole; an empty table stays empty.
     """
-    return _judged(docs.drop("perplexity", "limit", "accepted"), labels, quantile, slack).select("doc.*", "perplexity", "limit", "accepted")
+    docs = docs.drop("perplexity", "limit", "accepted")
+    return _judged(docs, labels, quantile, slack).toDF(*docs.columns, "perplexity", "limit", "accepted")
 
 
 def accepted_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, slack: float = 1.1) -> DataFrame:
     """The documents that ``quality_scores`` accepts, with exactly their own columns."""
-    return _judged(docs, labels, quantile, slack).where("accepted").select("doc.*")
+    return _judged(docs, labels, quantile, slack).where("accepted").select(*_places(docs)).toDF(*docs.columns)
