@@ -29,6 +29,8 @@ _LOW = np.uint64(0xFFFFFFFF)
 
 #: Shingles and documents that one chunk of a large family holds, about.
 CHUNK_SHINGLES, CHUNK_DOCS = 400_000, 1000
+#: Shingles of a text whose part in its signature is worked out at once.
+SIGNED_AT_ONCE = 4096
 
 
 def superminhash(elements: np.ndarray, size: int) -> np.ndarray:
@@ -36,13 +38,21 @@ def superminhash(elements: np.ndarray, size: int) -> np.ndarray:
 
     Each element visits the slots in a random order of its own and offers, on its
     j-th visit, a rank between j and j + 1. A slot keeps the smallest rank. Once
-    every slot holds a rank below the next visit's, no later visit can matter.
+    every slot holds a rank below the next visit's, no later visit can matter. Large
+    sets are taken in blocks, as every element at work holds its order of all slots.
     """
     slots = np.full(size, np.iinfo(np.uint64).max, np.uint64)
-    order = None
+    for start in range(0, len(elements), SIGNED_AT_ONCE):
+        _offer(elements[start : start + SIGNED_AT_ONCE], slots)
+    return slots
+
+
+def _offer(elements: np.ndarray, slots: np.ndarray) -> None:
+    """Lower the ranks in ``slots`` to those that these elements offer."""
+    size, order = len(slots), None
     rows = np.arange(len(elements))
     steps = np.arange(1, size + 1, dtype=np.uint64) * _STEP
-    for j in range(size if len(elements) else 0):
+    for j in range(size):
         draw = mix(elements + steps[j])
         pick = j + ((draw >> np.uint64(32)) % np.uint64(size - j)).astype(np.int64)
         if order is None:
@@ -56,7 +66,6 @@ def superminhash(elements: np.ndarray, size: int) -> np.ndarray:
         if order is None:
             order = np.tile(np.arange(size), (len(elements), 1))
             order[rows, pick] = 0
-    return slots
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], words: int, bands: int, band_size: int) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ SLICE_BYTES = 1 << 20
 
 #: Longest word that is hashed as a polynomial.
 PLAIN = 256
+#: Bytes of words that are hashed at once; each takes about 50 bytes of memory meanwhile.
+HASHED_BYTES = 1 << 18
 
 #: Bytes that separate words: space and the control characters tab to return.
 _IS_WORD = np.ones(256, bool)
@@ -94,7 +96,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         out[long] = long_hashes(LOWER[data], starts[long], ends[long])
         return out
     lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
+    last = np.cumsum(lengths)
+    if last[-1] > HASHED_BYTES + PLAIN:
+        cuts = np.searchsorted(last, np.arange(HASHED_BYTES, last[-1], HASHED_BYTES))
+        return np.concatenate([word_hashes(data, a, b) for a, b in zip(np.split(starts, cuts), np.split(ends, cuts), strict=True)])
+    first = last - lengths
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
     powers = np.full(int(lengths.max()), _BASE)
     powers[0] = 1
