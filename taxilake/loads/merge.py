@@ -110,6 +110,7 @@ def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoa
     target is read only on the batch's pickup dates, which are bounded by the
     calendar, so the anti join never scans the full history. The partition
     column joins the key, so a NULL-free equi-join on both prunes and matches.
+    Rows of days that an unbucketed target lacks are new and skip the join.
     """
     spark = stamped.sparkSession
     col = target.partition_col
@@ -117,9 +118,15 @@ def merge_insert_new(stamped: DataFrame, target: PartitionedTable, load: TripLoa
     periods = partition_values(dated, col)
     if first_file_only:
         dated = first_file_rows(dated)
+    if target.bucket_key or first_file_only:
+        held = target.read_partitions(spark, periods).select("unique_row_id")
+        target.append(dated.join(held, "unique_row_id", "left_anti"))
+        return
+    periods = target.stored_partitions(spark, periods)
     held = target.read_partitions(spark, periods).select("unique_row_id")
-    new = dated.join(held, "unique_row_id", "left_anti")
-    target.append(new)
+    stored = F.coalesce(in_partitions(col, periods), F.lit(False))
+    late = dated.where(stored).join(held, "unique_row_id", "left_anti")
+    target.append(dated.where(~stored).unionByName(late))
 
 
 def load_monthly_file(batch: DataFrame, filename: str, load: TripLoad, target: PartitionedTable,

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from ..sinks.tables import materialize_table
 from ..sources.catalog import external_table_csv, external_table_parquet
+from ..workspace import short_methods
 from .merge import TripLoad, merge_insert_new
 from .partitions import PartitionedTable, table_name
 
@@ -36,6 +37,7 @@ def load_warehouse_month(spark: SparkSession, path: str, filename: str, load: Tr
     """
     target.create_if_absent(spark)
     ext = external_month(spark, path, label, fmt, declared)
-    month = materialize_table(load.stamp(load.conform(ext), filename), month_table)
-    merge_insert_new(month, target, load)
+    with short_methods(spark):
+        month = materialize_table(load.stamp(load.conform(ext), filename), month_table)
+        merge_insert_new(month, target, load)
     return month
